@@ -159,6 +159,20 @@ def schema_of(name: str) -> T.StructType:
     return T.StructType.fromDDL(TABLE_DDL[name])
 
 
+def column_names(name: str) -> list[str]:
+    """Top-level column names of table ``name``, in declared order (no session needed)."""
+    names, depth, start, ddl = [], 0, 0, TABLE_DDL[name]
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            names.append(ddl[start:i].split()[0])
+            start = i + 1
+    return names
+
+
 def table_path(root: str, name: str) -> str:
     """Where table ``name`` lives under the folder ``root``."""
     return os.path.join(root, f"{name}.parquet")
