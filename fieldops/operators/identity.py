@@ -57,12 +57,15 @@ def hashed_sequence(df: DataFrame, key_cols: list[str], start: Column | int = 1,
 
 
 def rank_by(df: DataFrame, order_cols: list[str], out_col: str = "request_seq",
-            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+            buckets: int | None = None) -> DataFrame:
     """Global rank ``1..n`` by ``order_cols`` (ascending) without a single-partition window.
 
-    Rows are range-partitioned into ``buckets`` by the sort keys (Spark samples the key
-    distribution), ranked inside each bucket and shifted by earlier buckets' sizes.
+    Rows are range-partitioned into ``buckets`` (default: the session's shuffle partitions)
+    by the sort keys (Spark samples the key distribution), ranked inside each bucket and
+    shifted by earlier buckets' sizes.
     """
+    if buckets is None:
+        buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(buckets, *order_cols).withColumn(
         "_bucket", F.spark_partition_id()
     )
