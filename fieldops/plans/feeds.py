@@ -52,28 +52,36 @@ def _page_args(size=DEFAULT_PAGE_SIZE, cursor_ts=None, cursor_id=None, as_of=Non
 
 # ---------------------------------------------------------------- notifications
 
-def build_notifications(events: DataFrame) -> DataFrame:
-    """Notifications from the shared event stream, one per distinct ``event_id``.
-
-    A repeated event id keeps the row with the latest ``ts``, then the largest ``props``.
-    """
+def latest_events(events: DataFrame) -> DataFrame:
+    """One event per ``event_id``: the row with the latest ``ts``, then the largest
+    ``props``.  Works on a stream too (as a keyed aggregation in update mode)."""
     latest = events.groupBy("event_id").agg(
         F.max(F.struct("ts", "props", "event_type", "user_id", "value")).alias("r")
     )
-    return latest.select(
+    return latest.select("event_id", "r.ts", "r.props", "r.event_type", "r.user_id", "r.value")
+
+
+def notification_rows(events: DataFrame) -> DataFrame:
+    """Notification columns of events that are already one per ``event_id``."""
+    return events.select(
         F.format_string(NOTIFICATION_ID_FORMAT, F.lit(NOTIFICATION_TAG), F.col("event_id"))
         .alias("id"),
-        F.col("r.event_type").alias("triggered_by_category"),
-        F.when(F.col("r.event_type") == "error", F.lit(None).cast("string"))
-        .otherwise(F.concat(F.lit("user"), F.col("r.user_id").cast("string"),
+        F.col("event_type").alias("triggered_by_category"),
+        F.when(F.col("event_type") == "error", F.lit(None).cast("string"))
+        .otherwise(F.concat(F.lit("user"), F.col("user_id").cast("string"),
                             F.lit("@example.com")))
         .alias("triggered_by_user"),
-        F.col("r.props").alias("content"),
+        F.col("props").alias("content"),
         F.lit(False).alias("isprocessed"),
-        F.col("r.ts").cast("timestamp").alias("created_at"),
+        F.col("ts").cast("timestamp").alias("created_at"),
     )
 
 
+def build_notifications(events: DataFrame) -> DataFrame:
+    """Notifications from the shared event stream, one per distinct ``event_id``."""
+    return notification_rows(latest_events(events))
+
+
 def notifications_page(events: DataFrame, **page) -> DataFrame:
     """Newest-first page of all notifications (not scoped to a user)."""
     return keyset_page(build_notifications(events), **page)

@@ -334,6 +334,11 @@ def ingest_messages(messages: DataFrame, app_user: DataFrame, access_rule: DataF
 
 # ---------------------------------------------------------------- sign-in links
 
+def login_link_uuid(request_id: Column) -> Column:
+    """The id of the link issued for a login call."""
+    return uuid_from(F.lit("magic_link"), request_id)
+
+
 def ingest_login_links(api_request: DataFrame, app_user: DataFrame,
                        ttl_hours: int = DEFAULT_TTL_HOURS) -> IngestResult:
     """Login calls become new unconsumed, unsent sign-in links for known users who are not
@@ -358,11 +363,10 @@ def ingest_login_links(api_request: DataFrame, app_user: DataFrame,
         F.when(accepted, expires).alias("expires_at"),
     )
     links = r.where(accepted).select(
-        uuid_from(F.lit("magic_link"), F.col("request_id")).alias("uuid"),
+        login_link_uuid(F.col("request_id")).alias("uuid"),
         F.col("email").alias("user_email"), token_from(F.col("request_id")).alias("token"),
         expires.alias("expires_at"), F.lit(False).alias("consumed"), F.lit("login").alias("purpose"),
         F.lit(False).alias("is_sent"), F.col("email").alias("send_to"),
-        F.col("request_id"),
     )
     return IngestResult(outcomes, {"magic_link": links}, key="request_id")
 

@@ -38,8 +38,11 @@ def distinct_requests(api_request: DataFrame) -> DataFrame:
     return api_request.dropDuplicates(["request_id"])
 
 
-def session_events(api_request: DataFrame) -> DataFrame:
-    """(request_id, received_at, session_jti, kind, token) of issue, refresh and revoke."""
+def session_events(api_request: DataFrame, dedupe: bool = True) -> DataFrame:
+    """(request_id, received_at, session_jti, kind, token) of issue, refresh and revoke.
+
+    ``dedupe=False`` skips dropping repeated deliveries, for callers that fold the events
+    idempotently (a streaming max per key) or deduplicate themselves."""
     ok = F.col("status_code") == 200
     has_jti = F.col("session_jti").isNotNull()
     kind = (
@@ -49,7 +52,8 @@ def session_events(api_request: DataFrame) -> DataFrame:
     )
     rows = api_request.select("request_id", "received_at", "session_jti",
                               kind.alias("kind"), F.col("body.token").alias("token"))
-    return distinct_requests(rows.where(F.col("kind").isNotNull()))
+    rows = rows.where(F.col("kind").isNotNull())
+    return distinct_requests(rows) if dedupe else rows
 
 
 def _key(prefix: str = "") -> Column:
@@ -92,7 +96,11 @@ def link_emails(magic_link: DataFrame) -> DataFrame:
 
 def session_state(api_request: DataFrame, magic_link: DataFrame) -> DataFrame:
     """One row per issued session: issued_at, user_email, expires_at, revoked_at."""
-    events = session_events(api_request)
+    return session_state_of(session_events(api_request), magic_link)
+
+
+def session_state_of(events: DataFrame, magic_link: DataFrame) -> DataFrame:
+    """:func:`session_state` from already extracted, deduplicated session events."""
     bounds, renewals = session_bounds(events)
     latest = renewals.groupBy("session_jti").agg(F.max("received_at").alias("last_renewal"))
     emails = link_emails(magic_link)
@@ -199,30 +207,40 @@ def redeem_links(api_request: DataFrame, magic_link: DataFrame) -> DataFrame:
     )
 
 
-def membership_changes(api_request: DataFrame, app_user: DataFrame) -> DataFrame:
+def membership_changes(api_request: DataFrame, app_user: DataFrame | None = None,
+                       dedupe: bool = True) -> DataFrame:
     """(set_name, key, op, t, r) changes: session issue/revoke and blacklist add/remove,
-    with the blacklist seeded from users already blacklisted (ordered before all changes)."""
-    events = session_events(api_request)
+    with the blacklist seeded from users already blacklisted (ordered before all changes)
+    when ``app_user`` is given."""
+    events = session_events(api_request, dedupe)
     sessions = events.where(F.col("kind").isin("issue", "revoke")).select(
         F.lit("sessions").alias("set_name"), F.col("session_jti").alias("key"),
         F.when(F.col("kind") == "issue", F.lit("add")).otherwise(F.lit("remove")).alias("op"),
         F.col("received_at").alias("t"), F.col("request_id").alias("r"),
     )
     email = F.lower(F.col("body.email"))
-    listed = distinct_requests(
-        api_request.where(F.col("path").isin(BLACKLIST_PATH, UNBLACKLIST_PATH)
-                          & (F.col("status_code") == 200)
-                          & F.col("body.email").isNotNull() & (F.col("body.email") != ""))
-    ).select(
+    listed = api_request.where(F.col("path").isin(BLACKLIST_PATH, UNBLACKLIST_PATH)
+                               & (F.col("status_code") == 200)
+                               & F.col("body.email").isNotNull() & (F.col("body.email") != ""))
+    if dedupe:
+        listed = distinct_requests(listed)
+    listed = listed.select(
         F.lit("blacklist").alias("set_name"), email.alias("key"),
         F.when(F.col("path") == BLACKLIST_PATH, F.lit("add")).otherwise(F.lit("remove")).alias("op"),
         F.col("received_at").alias("t"), F.col("request_id").alias("r"),
     )
-    seeded = app_user.where(F.col("is_blacklisted")).select(
+    changes = sessions.unionByName(listed)
+    if app_user is None:
+        return changes
+    return changes.unionByName(blacklist_seeds(app_user))
+
+
+def blacklist_seeds(app_user: DataFrame) -> DataFrame:
+    """Users already blacklisted, as blacklist adds ordered before every change."""
+    return app_user.where(F.col("is_blacklisted")).select(
         F.lit("blacklist").alias("set_name"), F.lower("email").alias("key"), F.lit("add").alias("op"),
         F.lit(None).cast("timestamp").alias("t"), F.lit(None).cast("bigint").alias("r"),
     )
-    return sessions.unionByName(listed).unionByName(seeded)
 
 
 def membership_state(changes: DataFrame) -> DataFrame:
