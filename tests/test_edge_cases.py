@@ -408,3 +408,23 @@ def test_mention_candidates_branches(spark):
                    ("staff@ops.example", "staff@ops.example"),
                    ("viewer@c.example", "am@ops.example"),
                    ("viewer@c.example", "boss@ops.example")]
+
+
+def test_upsert_keeps_creation_time_and_honours_the_guard(spark):
+    target = spark.createDataFrame(
+        [("a@x", "k1", "d1", ts("2024-01-01T00:00:00"))],
+        "user_email string, public_key string, digest string, created_at timestamp")
+    rows = spark.createDataFrame(
+        [("a@x", 1, "k2", "d1", ts("2024-02-01T00:00:00")),
+         ("a@x", 2, "k3", "d1", ts("2024-03-01T00:00:00")),
+         ("b@x", 1, "k9", "d9", ts("2024-03-01T00:00:00"))],
+        "user_email string, request_seq bigint, public_key string, digest string, "
+        "created_at timestamp")
+    out = {r.user_email: r for r in changes.upsert_rows(target, rows, ["user_email"]).collect()}
+    assert out["a@x"].public_key == "k3" and out["a@x"].created_at == dt.datetime(2024, 1, 1)
+    assert out["b@x"].public_key == "k9"
+    guarded = rows.withColumn("supplied_digest", F.when(F.col("user_email") == "a@x", "wrong"))
+    kept = {r.user_email: r for r in changes.upsert_rows(
+        target, guarded.drop("digest").withColumn("digest", F.col("supplied_digest")),
+        ["user_email"], guard=("digest", "supplied_digest")).collect()}
+    assert kept["a@x"].public_key == "k1"

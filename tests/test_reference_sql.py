@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fieldops.plans import (
-    access, changes, details, directory, feeds, ingest, quality, rollups, search, sessions,
+    access, changes, details, directory, feeds, ingest, quality, reports, rollups, search,
+    sessions,
 )
 from fieldops.streaming import outbox, state
 
@@ -71,6 +73,8 @@ JOBS = {
     "insert_feed": outbox.run_insert_feed,
     "pending_deliveries": outbox.run_pending_deliveries,
     "login_link_delivery": outbox.run_login_link_delivery,
+    "invoice_aging": reports.run_invoice_aging,
+    "assignee_workload": reports.run_assignee_workload,
 }
 
 # Jobs whose batch and stream forms must both equal the same SQL.
@@ -112,3 +116,24 @@ def test_notification_outbox_addresses(spark):
     bodies = emails.select("body").collect()
     assert all(b.body.startswith("You have a new notification:") for b in bodies)
     assert all("Content: " in b.body and "Created at: " in b.body for b in bodies)
+
+
+def test_route_latency_matches_exact_quantiles_on_small_groups(spark):
+    """With fewer rows per group than the sketch's accuracy, the approximate quantiles are
+    the exact smallest values covering half and 95% of the calls."""
+    import math
+
+    root = data("sf0.001")
+    got = {(r.day, r.path): r for r in reports.run_route_latency_daily(spark, root).collect()}
+    calls = spark.read.parquet(f"{root}/api_request.parquet").dropDuplicates(["request_id"])
+    groups = {}
+    for r in calls.select(F.to_date("received_at").alias("day"), "path", "latency_ms").collect():
+        groups.setdefault((r.day, r.path), []).append(r.latency_ms)
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        values.sort()
+        n = len(values)
+        row = got[key]
+        assert row.calls == n and row.max_ms == values[-1]
+        assert row.p50_ms == values[max(0, math.ceil(0.5 * n) - 1)]
+        assert row.p95_ms == values[max(0, math.ceil(0.95 * n) - 1)]
