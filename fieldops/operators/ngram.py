@@ -81,14 +81,14 @@ def literal_runs_col(term: Column) -> Column:
 
 
 def grams_of(text: Column, n: int) -> Column:
-    """Distinct character n-grams of ``text`` (empty when the text is shorter than ``n``)."""
-    return F.array_distinct(
-        F.when(
-            F.char_length(text) >= n,
-            F.transform(F.sequence(F.lit(1), F.char_length(text) - n + 1),
-                        lambda i: F.substring(text, i, n)),
-        ).otherwise(F.array().cast("array<string>"))
-    )
+    """Distinct character n-grams of ``text`` (empty when the text is shorter than ``n``).
+
+    One regex pass with a zero-width lookahead captures the ``n`` characters starting at
+    every position, so the cost is linear in the text length.  (A per-position ``substring``
+    inside a lambda would rescan the text, and re-evaluate any expression the text was
+    derived from, for every position.)
+    """
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{n}}}))"), 1))
 
 
 def many_term_matches(terms: DataFrame, corpus: DataFrame, limit: int,
@@ -104,10 +104,8 @@ def many_term_matches(terms: DataFrame, corpus: DataFrame, limit: int,
     gram_terms = terms.where(F.col("n") > 0)
     term_grams = gram_terms.select(
         "term", "n",
-        F.explode(F.flatten(F.transform(
-            F.filter(F.col("runs"), lambda r: F.char_length(r) >= F.col("n")),
-            lambda r: _run_grams(r, F.col("n")),
-        ))).alias("gram"),
+        F.explode(F.flatten(F.array(*[_run_grams(F.col("runs"), F.col("n"), n)
+                                      for n in range(1, MAX_GRAM + 1)]))).alias("gram"),
     ).distinct()
     wanted = term_grams.select("n", "gram").distinct()
     lowered = corpus.select("doc_key", F.lower("text").alias("ltext"))
@@ -145,9 +143,10 @@ def _tagged_grams(text: Column, n: int) -> Column:
     return F.transform(grams_of(text, n), lambda g: F.struct(F.lit(n).alias("n"), g.alias("gram")))
 
 
-def _run_grams(run: Column, n: Column) -> Column:
-    return F.transform(F.sequence(F.lit(1), F.char_length(run) - n + 1),
-                       lambda i: F.substring(run, i, n))
+def _run_grams(runs: Column, chosen: Column, n: int) -> Column:
+    """The n-grams of every run when the term's gram size ``chosen`` is ``n``, else []."""
+    grams = F.flatten(F.transform(runs, lambda r: grams_of(r, n)))
+    return F.when(chosen == n, grams).otherwise(F.array().cast("array<string>"))
 
 
 def _wildcard_only(terms: DataFrame, corpus: DataFrame, limit: int,

@@ -27,7 +27,7 @@ from fieldops.operators.versioned import append_rows
 from fieldops.plans.details import normalized_mentions
 from fieldops.plans.search import project_search_text
 from fieldops.plans.sessions import distinct_requests, hours
-from fieldops.session import prepare
+from fieldops.session import prepare, stage
 from fieldops.sources.tables import Tables
 
 LOGIN_PATH = "/auth/login"
@@ -115,7 +115,7 @@ def ingest_projects(requests: DataFrame, client: DataFrame, lookup_value: DataFr
     address = F.trim(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in
                                         ["address_line1", "address_line2", "city", "state",
                                          "zip_code"]]))
-    r = r.withColumn("reason", reason)
+    r = stage(r.withColumn("reason", reason))
     accepted = F.col("reason").isNull()
 
     def when_ok(value: Column) -> Column:
@@ -167,7 +167,7 @@ def ingest_clients(requests: DataFrame, lookup_value: DataFrame, as_of: Column,
         (F.col("state_id").isNull(), "unknown_state"),
     )
     active = _scalar_id(status_id_of(lookup_value, "client", "Active"))
-    r = r.withColumn("reason", reason)
+    r = stage(r.withColumn("reason", reason))
     accepted = F.col("reason").isNull()
     outcomes = r.select(
         "request_seq", "reason",
@@ -215,7 +215,7 @@ def ingest_invoices(requests: DataFrame, client: DataFrame, lookup_value: DataFr
     )
     pending = _scalar_id(status_id_of(lookup_value, "billing", "Pending"))
     top = invoice.agg(F.coalesce(F.max("number"), F.lit(0)).cast("bigint")).scalar()
-    r = r.withColumn("reason", reason)
+    r = stage(r.withColumn("reason", reason))
     accepted = F.col("reason").isNull()
     outcomes = r.select(
         "request_seq", "reason",
@@ -250,7 +250,7 @@ def ingest_quotes(requests: DataFrame, project: DataFrame, client: DataFrame,
     )
     pending = _scalar_id(status_id_of(lookup_value, "quote", "Pending"))
     top = quote.agg(F.coalesce(F.max("number"), F.lit(0)).cast("bigint")).scalar()
-    r = r.withColumn("reason", reason)
+    r = stage(r.withColumn("reason", reason))
     accepted = F.col("reason").isNull()
     outcomes = r.select(
         "request_seq", "reason",
@@ -312,7 +312,7 @@ def ingest_messages(messages: DataFrame, app_user: DataFrame, access_rule: DataF
         (missing("content"), "missing_content"),
         (F.coalesce(F.col("_unknown_mention"), F.lit(False)), "unknown_mention"),
     )
-    r = r.withColumn("reason", reason)
+    r = stage(r.withColumn("reason", reason))
     accepted = F.col("reason").isNull()
     outcomes = r.select(
         F.col("id").alias("message_id"), "reason",
@@ -353,7 +353,7 @@ def ingest_login_links(api_request: DataFrame, app_user: DataFrame,
         (F.col("_email").isNull(), "unknown_user"),
         (F.col("_all_blacklisted"), "blacklisted"),
     )
-    r = r.withColumn("reason", reason)
+    r = stage(r.withColumn("reason", reason))
     accepted = F.col("reason").isNull()
     expires = F.col("received_at") + hours(ttl_hours)
     outcomes = r.select(

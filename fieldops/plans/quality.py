@@ -240,25 +240,26 @@ def integrity_findings(t: Tables) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, root: str, out: str) -> DataFrame:
-    """Nightly job: write the findings report, a quarantine table per source table (rows with
-    a row or orphan finding, or whose primary key clashes) and the clean tables without
-    them, under ``out``; return the report."""
+    """Nightly job: write the findings report to ``out/report`` and split every source table
+    into quarantined rows (a row or orphan finding, or a clashing primary key) and clean
+    rows, written in one pass per table to ``out/tables/<table>/quarantined=true|false``;
+    return the report."""
     t = Tables(prepare(spark), root)
     report_path = os.path.join(out, "report")
     integrity_findings(t).write.mode("errorifexists").parquet(report_path)
     report = spark.read.parquet(report_path)
+    failing = report.where(
+        F.col("check").isin("row", "orphan")
+        | ((F.col("check") == "duplicate") & (F.col("detail") == "primary"))
+    )
     for name in KEY_TABLES:
-        key = first_column(name)
-        bad = report.where(
-            (F.col("table_name") == name)
-            & (F.col("check").isin("row", "orphan")
-               | ((F.col("check") == "duplicate") & (F.col("detail") == "primary")))
-        ).select(F.col("record_key").alias("_bad_key")).distinct()
-        df = getattr(t, name).withColumn("_key", F.col(key).cast("string"))
-        df.join(bad, df["_key"] == bad["_bad_key"], "left_semi").drop("_key") \
-            .write.mode("errorifexists").parquet(os.path.join(out, "quarantine", name))
-        df.join(bad, df["_key"] == bad["_bad_key"], "left_anti").drop("_key") \
-            .write.mode("errorifexists").parquet(os.path.join(out, "clean", name))
+        bad = failing.where(F.col("table_name") == name).select(
+            F.col("record_key").alias("_bad_key")).distinct()
+        df = getattr(t, name)
+        flagged = df.join(bad, df[first_column(name)].cast("string") == bad["_bad_key"], "left")
+        flagged.withColumn("quarantined", F.col("_bad_key").isNotNull()).drop("_bad_key") \
+            .write.mode("errorifexists").partitionBy("quarantined") \
+            .parquet(os.path.join(out, "tables", name))
     return report
 
 

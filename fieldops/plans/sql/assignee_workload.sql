@@ -1,5 +1,5 @@
 -- Live projects per assignee: total, open and overdue at the newest project's creation time.
-WITH at AS (SELECT CAST(timezone('UTC', max(created_at)) AS DATE) AS d FROM project),
+WITH ref_day AS (SELECT CAST(timezone('UTC', max(created_at)) AS DATE) AS d FROM project),
 flagged AS (
   SELECT p.assignee_id, p.due_date,
          EXISTS (SELECT 1 FROM lookup_value s WHERE s.id = p.status_id AND s.source_table = 'status'
@@ -7,7 +7,7 @@ flagged AS (
   FROM project p WHERE NOT p.is_deleted
 ), totals AS (
   SELECT assignee_id, count(*) AS projects, count_if(is_open) AS open_projects,
-         count_if(is_open AND due_date < (SELECT d FROM at)) AS overdue_projects
+         count_if(is_open AND due_date < (SELECT d FROM ref_day)) AS overdue_projects
   FROM flagged GROUP BY assignee_id
 )
 SELECT t.assignee_id, concat_ws(' ', u.first_name, u.last_name) AS assignee_name,

@@ -1,8 +1,8 @@
 -- Open receivables per client and aging bucket at the newest invoice's creation time.
-WITH at AS (SELECT CAST(timezone('UTC', max(created_at)) AS DATE) AS d FROM invoice),
+WITH ref_day AS (SELECT CAST(timezone('UTC', max(created_at)) AS DATE) AS d FROM invoice),
 open_rows AS (
-  SELECT i.client_id, i.amount, date_diff('day', i.due_date, at.d) AS days
-  FROM invoice i, at
+  SELECT i.client_id, i.amount, date_diff('day', i.due_date, ref_day.d) AS days
+  FROM invoice i, ref_day
   WHERE NOT i.is_deleted AND NOT EXISTS (
     SELECT 1 FROM lookup_value s WHERE s.id = i.status_id AND s.source_table = 'status'
       AND s.category = 'invoice' AND s.value IN ('Paid', 'Collected'))

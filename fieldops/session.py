@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,3 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder under the checkpoint root for one run of ``job``."""
     return os.path.join(checkpoint_root(spark), "fieldops", job, uuid.uuid4().hex)
+
+
+def stage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    Used where one validated batch feeds several outputs (outcomes, appended tables,
+    rejects): each output then reads the stored rows instead of repeating the joins, and a
+    lost executor does not send the job back to the source tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

@@ -16,13 +16,6 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if ROOT not in sys.path:
     sys.path.insert(0, ROOT)
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-
-
-def data(scale: str) -> str:
-    return os.path.join(DATA_DIR, scale)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="fieldops-test-")

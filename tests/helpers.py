@@ -8,6 +8,14 @@ import os
 
 import duckdb
 
+DATA_DIR = os.environ["TEST_DATA_DIR"]
+
+
+def data(scale: str) -> str:
+    """The folder of one scale (sf0.001, sf0.01, sf0.1) or of the odd tables."""
+    return os.path.join(DATA_DIR, scale)
+
+
 SQL_DIR = os.path.join(os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
                        "fieldops", "plans", "sql")
 

@@ -7,7 +7,7 @@ import pytest
 from fieldops.plans import access, feeds, rollups, search
 from fieldops.streaming import outbox
 
-from conftest import data
+from helpers import data
 
 
 def _plan(df) -> str:

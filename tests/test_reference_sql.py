@@ -11,8 +11,7 @@ from fieldops.plans import (
 )
 from fieldops.streaming import outbox, state
 
-from conftest import data
-from helpers import assert_same, reference_sql
+from helpers import data, assert_same, reference_sql
 
 JOBS = {
     "client_aggregates": rollups.run_client_aggregates,

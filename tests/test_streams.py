@@ -14,8 +14,7 @@ from fieldops.plans import access, sessions
 from fieldops.sources.tables import read_table, table_path
 from fieldops.streaming import outbox, state
 
-from conftest import data
-from helpers import rows_of
+from helpers import data, rows_of
 
 
 def _split_copy(spark, src_root, dst_root, name, first):
