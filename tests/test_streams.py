@@ -100,3 +100,28 @@ def test_live_gate_equals_batch_gate_after_restart(spark, scratch_dir):
                                 read_table(spark, src, "access_rule"))
     assert final.count() == log.select("request_id").distinct().count()
     assert rows_of(final.collect()) == rows_of(batch.collect())
+
+
+def test_pending_deliveries_requeue_on_a_timer(spark, scratch_dir):
+    import time
+
+    root = data("sf0.001")
+    links = read_table(spark, root, "magic_link")
+    pending = outbox.pending_deliveries(links)
+    receipted = pending.orderBy("link_uuid").limit(1).select("link_uuid")
+    receipted.write.parquet(f"{scratch_dir}/receipts")
+    gone = receipted.collect()[0].link_uuid
+    query = outbox.schedule_pending_deliveries(spark, root, f"{scratch_dir}/receipts",
+                                               f"{scratch_dir}/outbox", f"{scratch_dir}/ckpt",
+                                               interval="1 second")
+    try:
+        deadline = time.time() + 120
+        while time.time() < deadline and len(query.recentProgress) < 3:
+            time.sleep(1)
+    finally:
+        query.stop()
+    ticks = spark.read.parquet(f"{scratch_dir}/outbox")
+    assert ticks.select("batch_id").distinct().count() >= 2
+    per_tick = ticks.groupBy("batch_id").count().select("count").distinct().collect()
+    assert [r["count"] for r in per_tick] == [pending.count() - 1]
+    assert ticks.where(F.col("link_uuid") == gone).count() == 0
