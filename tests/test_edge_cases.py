@@ -223,6 +223,7 @@ def test_rates_skip_null_and_zero(spark):
 
 
 def test_onboarding_levels_trades_and_empty_forms(spark):
+    # Forms and accounts below are made up for the test.
     users = table(spark, "app_user", [{"id": "u1", "email": "admin@c.example", "client_id": "c1"}])
     at = ts("2024-01-01T00:00:00")
     form = {"email": "Admin@c.example", "submitted_at": at}
@@ -276,6 +277,7 @@ def test_lookup_patch_applies_supplied_null(spark):
 
 
 def test_bridge_changes_conflicts_and_rekeys(spark):
+    # Emails below are made up for the test.
     bridge = spark.createDataFrame([("a@x", "t1@x"), ("a@x", "t2@x")],
                                    "client_admin string, technician string")
     batch = spark.createDataFrame([
@@ -306,6 +308,7 @@ def _requests(spark, subject, cases):
 
 
 def test_admin_wildcard_policy_allows_everything(spark):
+    # The admin account and its grant are made up for the test.
     rules = table(spark, "access_rule", [
         {"id": 1, "ptype": "p", "v0": "employee_admin", "v1": "*", "v2": "*", "v3": "*"},
         {"id": 2, "ptype": "g", "v0": "admin@example.com", "v1": "employee_admin", "v2": "*"},
@@ -315,6 +318,7 @@ def test_admin_wildcard_policy_allows_everything(spark):
 
 
 def test_inherited_roles_patterns_and_cycles(spark):
+    # Accounts, roles and policies below are made up for the test.
     rules = table(spark, "access_rule", [
         {"id": 1, "ptype": "p", "v0": "client_admin", "v1": "*", "v2": "/send-message", "v3": "*"},
         {"id": 2, "ptype": "p", "v0": "employee_account_manager", "v1": "*", "v2": "/get-clients",
@@ -341,6 +345,7 @@ def test_inherited_roles_patterns_and_cycles(spark):
 
 
 def test_links_valid_at_expiry_and_redeemed_once(spark):
+    # The link, its token and the session id are made up for the test.
     expires = ts("2024-01-02T00:00:00")
     links = table(spark, "magic_link", [{"uuid": "l1", "user_email": "u@x", "token": "tok",
                                          "expires_at": expires, "consumed": False,
@@ -360,6 +365,7 @@ def test_links_valid_at_expiry_and_redeemed_once(spark):
 
 
 def test_membership_last_change_wins_and_revocation_is_final(spark):
+    # Emails and the session id are made up for the test.
     t0 = ts("2024-01-01T00:00:00")
     at = [t0 + dt.timedelta(minutes=m) for m in range(6)]
     log = table(spark, "api_request", [
@@ -411,6 +417,7 @@ def test_mention_candidates_branches(spark):
 
 
 def test_upsert_keeps_creation_time_and_honours_the_guard(spark):
+    # Keys and digests below are made up for the test.
     target = spark.createDataFrame(
         [("a@x", "k1", "d1", ts("2024-01-01T00:00:00"))],
         "user_email string, public_key string, digest string, created_at timestamp")
