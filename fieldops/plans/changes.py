@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fieldops.functions.ids import uuid_from
 from fieldops.plans.access import sync_role_edges
 from fieldops.plans.sessions import distinct_requests
-from fieldops.session import prepare
+from fieldops.session import prepare, stage
 from fieldops.sources.tables import Tables
 
 DELETE_USER_PATH = "/delete-user"
@@ -91,8 +91,8 @@ def apply_relation_changes(bridge: DataFrame, changes: DataFrame, left: str = "c
         .when((F.col("op") == "rekey") & is_present, F.lit("rekeyed"))
         .otherwise(F.lit("unchanged"))
     )
-    outcomes = flagged.select("request_seq", "op", "l", "r", "nl", "nr",
-                              reason.alias("reason"), effect.alias("effect"))
+    outcomes = stage(flagged.select("request_seq", "op", "l", "r", "nl", "nr",
+                                    reason.alias("reason"), effect.alias("effect")))
     gone = outcomes.where(F.col("effect").isin("removed", "rekeyed")).select("l", "r")
     added = outcomes.where(F.col("effect") == "added").select("l", "r").unionByName(
         outcomes.where(F.col("effect") == "rekeyed").select(F.col("nl").alias("l"),
@@ -209,12 +209,12 @@ def propagate_client_deletions(deletions: DataFrame, client: DataFrame,
             "client_id", F.lit(rank).alias("_rank"), F.lit(name).alias("_table"))
         blockers = hit if blockers is None else blockers.unionByName(hit)
     first = blockers.groupBy("client_id").agg(F.min_by("_table", "_rank").alias("blocked_by"))
-    outcomes = asked.join(first, "client_id", "left").select(
+    outcomes = stage(asked.join(first, "client_id", "left").select(
         "client_id",
         F.when(F.col("blocked_by").isNull(), F.lit("deleted")).otherwise(F.lit("blocked"))
         .alias("outcome"),
         "blocked_by",
-    )
+    ))
     removed = outcomes.where(F.col("outcome") == "deleted").select(F.col("client_id").alias("id"))
     next_client = client.join(removed, "id", "left_anti")
     next_children = {
