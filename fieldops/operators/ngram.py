@@ -5,8 +5,9 @@ cross product.  Instead:
 
 1. Each term is split into its *literal runs* (the characters between unescaped wildcards).
    Any text matching the term contains every run, hence every n-gram of every run.
-2. The corpus is exploded into the distinct n-grams of each lower-cased text, keeping only
-   grams some term asks for (a semi-join against the term grams).
+2. The corpus is exploded into the distinct n-grams of each lower-cased text, for the gram
+   sizes the terms use (at most three, read from the term table), keeping only grams some
+   term asks for (a semi-join against the term grams).
 3. Each term keys on its *rarest* gram (fewest corpus rows), so a term sharing a common gram
    with many texts still gets the smallest candidate set available.
 4. Candidates are re-checked with the real LIKE pattern, so the result is exact.
@@ -108,9 +109,9 @@ def many_term_matches(terms: DataFrame, corpus: DataFrame, limit: int,
                                       for n in range(1, MAX_GRAM + 1)]))).alias("gram"),
     ).distinct()
     wanted = term_grams.select("n", "gram").distinct()
+    sizes = sorted(r.n for r in gram_terms.select("n").distinct().collect()) or [MAX_GRAM]
     lowered = corpus.select("doc_key", F.lower("text").alias("ltext"))
-    all_grams = F.flatten(F.array(*[_tagged_grams(F.col("ltext"), n)
-                                    for n in range(1, MAX_GRAM + 1)]))
+    all_grams = F.flatten(F.array(*[_tagged_grams(F.col("ltext"), n) for n in sizes]))
     corpus_grams = (
         lowered.select("doc_key", F.inline(all_grams))
         .join(wanted, ["n", "gram"], "left_semi")
