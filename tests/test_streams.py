@@ -17,15 +17,19 @@ from fieldops.streaming import outbox, state
 from helpers import data, rows_of
 
 
-def _split_copy(spark, src_root, dst_root, name, first):
+def _split_copy(spark, src_root, dst_root, name, first, redeliver=None):
     """Write ``name`` under ``dst_root`` holding only rows matching ``first``; return a
-    function that appends the remaining rows."""
+    function that appends the remaining rows plus, when ``redeliver`` is given, copies of
+    the first part's rows matching it (the same rows delivered again in a later batch)."""
     df = read_table(spark, src_root, name)
     target = table_path(dst_root, name)
     df.where(first).write.parquet(target)
 
     def append_rest():
-        df.where(~first).write.mode("append").parquet(target)
+        rest = df.where(~first)
+        if redeliver is not None:
+            rest = rest.unionByName(df.where(first & redeliver))
+        rest.write.mode("append").parquet(target)
 
     return append_rest
 
@@ -61,7 +65,8 @@ def test_insert_feed_payload_round_trips(spark, scratch_dir):
 
 def _log_tables(spark, scratch):
     src = data("odd")
-    rest = _split_copy(spark, src, scratch, "api_request", F.col("request_id") % 2 == 0)
+    rest = _split_copy(spark, src, scratch, "api_request", F.col("request_id") % 2 == 0,
+                       redeliver=F.col("request_id") % 10 == 0)
     for name in ["app_user", "access_rule", "magic_link", "lookup_value"]:
         read_table(spark, src, name).write.parquet(table_path(scratch, name))
     return src, rest
