@@ -42,10 +42,6 @@ def _param(value, default: Column) -> Column:
     return default if value is None else F.lit(value)
 
 
-def _page(df: DataFrame, page: dict, ts_col: str, id_col: str) -> DataFrame:
-    return keyset_page(df, ts_col=ts_col, id_col=id_col, **page)
-
-
 def _page_args(size=DEFAULT_PAGE_SIZE, cursor_ts=None, cursor_id=None, as_of=None) -> dict:
     return {"size": size, "cursor_ts": cursor_ts, "cursor_id": cursor_id, "as_of": as_of}
 

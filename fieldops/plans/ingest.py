@@ -85,10 +85,6 @@ def _by_name(df: DataFrame, name_col: str, lookup_value: DataFrame, source_table
         f"_{out_id}_name")
 
 
-def _scalar_id(frame: DataFrame) -> Column:
-    return frame.scalar()
-
-
 # ---------------------------------------------------------------- projects
 
 def ingest_projects(requests: DataFrame, client: DataFrame, lookup_value: DataFrame,
@@ -107,10 +103,11 @@ def ingest_projects(requests: DataFrame, client: DataFrame, lookup_value: DataFr
         (F.col("trade_id").isNull(), "unknown_trade"),
         (F.col("state_id").isNull(), "unknown_state"),
     )
-    open_status = _scalar_id(status_id_of(lookup_value, "project", "Open"))
-    default_type = _scalar_id(
+    open_status = status_id_of(lookup_value, "project", "Open").scalar()
+    default_type = (
         lookup_value.where(F.col("source_table") == "project_type")
         .agg(F.min_by("id", F.struct("value", "id")))
+        .scalar()
     )
     address = F.trim(F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in
                                         ["address_line1", "address_line2", "city", "state",
@@ -166,7 +163,7 @@ def ingest_clients(requests: DataFrame, lookup_value: DataFrame, as_of: Column,
         (F.col("type_id").isNull(), "unknown_type"),
         (F.col("state_id").isNull(), "unknown_state"),
     )
-    active = _scalar_id(status_id_of(lookup_value, "client", "Active"))
+    active = status_id_of(lookup_value, "client", "Active").scalar()
     r = stage(r.withColumn("reason", reason))
     accepted = F.col("reason").isNull()
     outcomes = r.select(
@@ -213,7 +210,7 @@ def ingest_invoices(requests: DataFrame, client: DataFrame, lookup_value: DataFr
         (missing("amount", text=False) | missing("issuance_date", text=False)
          | missing("due_date", text=False) | missing("file_name"), "missing_field"),
     )
-    pending = _scalar_id(status_id_of(lookup_value, "billing", "Pending"))
+    pending = status_id_of(lookup_value, "billing", "Pending").scalar()
     top = invoice.agg(F.coalesce(F.max("number"), F.lit(0)).cast("bigint")).scalar()
     r = stage(r.withColumn("reason", reason))
     accepted = F.col("reason").isNull()
@@ -248,7 +245,7 @@ def ingest_quotes(requests: DataFrame, project: DataFrame, client: DataFrame,
         (~F.col("_client_ok"), "unknown_client"),
         (missing("amount", text=False) | missing("file_name"), "missing_field"),
     )
-    pending = _scalar_id(status_id_of(lookup_value, "quote", "Pending"))
+    pending = status_id_of(lookup_value, "quote", "Pending").scalar()
     top = quote.agg(F.coalesce(F.max("number"), F.lit(0)).cast("bigint")).scalar()
     r = stage(r.withColumn("reason", reason))
     accepted = F.col("reason").isNull()

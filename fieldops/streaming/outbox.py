@@ -20,7 +20,6 @@ from fieldops.sources.tables import Tables, schema_of
 from fieldops.streaming.common import delta_writer, read_stream, resolve_latest, run_available
 
 LINK_CHANNEL = "new_magic_link_row"
-NOTIFICATION_CHANNEL = "new_notification_row"
 DEFAULT_BASE_URL = "http://localhost:3000"
 ISO_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 

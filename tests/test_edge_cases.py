@@ -435,3 +435,13 @@ def test_upsert_keeps_creation_time_and_honours_the_guard(spark):
         target, guarded.drop("digest").withColumn("digest", F.col("supplied_digest")),
         ["user_email"], guard=("digest", "supplied_digest")).collect()}
     assert kept["a@x"].public_key == "k1"
+
+
+def test_literal_run_fold_equals_plain_python(spark):
+    from fieldops.operators.ngram import literal_runs, literal_runs_col
+
+    terms = ["abc", "a%b_c", "\\%x\\", "%%", "Ab\\\\cD", "x\\_y%", "", "ümlaut_ß", "a\\bc", "__a"]
+    df = spark.createDataFrame([(t,) for t in terms], "term string")
+    got = {r.term: r.runs for r in df.select("term", literal_runs_col(F.col("term"))
+                                             .alias("runs")).collect()}
+    assert got == {t: literal_runs(t) for t in terms}
