@@ -126,7 +126,8 @@ def active_sessions(api_request: DataFrame, magic_link: DataFrame, as_of: Column
     )
 
 
-def session_validity(requests: DataFrame, api_request: DataFrame) -> DataFrame:
+def session_validity(requests: DataFrame, api_request: DataFrame,
+                     keep: list[str] | None = None) -> DataFrame:
     """(request_id, session_ok) for ``requests`` (request_id, received_at, session_jti).
 
     A request's session is live if, counting only events received at or before the request,
@@ -134,25 +135,32 @@ def session_validity(requests: DataFrame, api_request: DataFrame) -> DataFrame:
     Only the latest renewal at or before the request matters, and only if it falls on the
     request's UTC day or the day before; so the as-of lookup is a window partitioned by
     (session, day) plus a per-(session, day) maximum carried over from the previous day.
+
+    With ``keep``, every request is returned (those without a session with ``session_ok``
+    false) together with ``received_at``, ``session_jti`` and the ``keep`` columns, so a
+    caller needs no join back to the request rows.
     """
+    extra = [c for c in (keep or []) if c not in ("request_id", "received_at", "session_jti")]
     events = session_events(api_request)
     bounds, renewals = session_bounds(events)
     day = F.to_date("received_at")
     reqs = requests.where(F.col("session_jti").isNotNull()).select(
-        "request_id", "received_at", "session_jti"
+        "request_id", "received_at", "session_jti", *extra
     )
+    types = {f.name: f.dataType for f in requests.schema.fields}
     marks = renewals.select("session_jti", "received_at", F.lit(0).alias("_is_req"),
                             F.col("received_at").alias("_renewal"),
-                            F.lit(None).cast("bigint").alias("request_id"))
+                            F.lit(None).cast("bigint").alias("request_id"),
+                            *[F.lit(None).cast(types[c]).alias(c) for c in extra])
     asks = reqs.select("session_jti", "received_at", F.lit(1).alias("_is_req"),
-                       F.lit(None).cast("timestamp").alias("_renewal"), "request_id")
+                       F.lit(None).cast("timestamp").alias("_renewal"), "request_id", *extra)
     both = marks.unionByName(asks).withColumn("_day", day)
     w = (Window.partitionBy("session_jti", "_day").orderBy("received_at", "_is_req")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     same_day = (
         both.withColumn("_latest", F.max("_renewal").over(w))
         .where(F.col("_is_req") == 1)
-        .select("request_id", "session_jti", "received_at", "_day", "_latest")
+        .select("request_id", "session_jti", "received_at", "_day", "_latest", *extra)
     )
     per_day = renewals.groupBy(F.col("session_jti").alias("_prev_jti"),
                                day.alias("_prev_day")).agg(
@@ -169,7 +177,12 @@ def session_validity(requests: DataFrame, api_request: DataFrame) -> DataFrame:
         & (F.col("fr").isNull() | (F.col("fr.t") > F.col("received_at")))
         & latest.isNotNull() & ((latest + hours(SESSION_HOURS)) > F.col("received_at"))
     )
-    return joined.select("request_id", ok.alias("session_ok"))
+    if keep is None:
+        return joined.select("request_id", ok.alias("session_ok"))
+    cols = ["request_id", "received_at", "session_jti", *extra]
+    anonymous = requests.where(F.col("session_jti").isNull()).select(
+        *cols, F.lit(False).alias("session_ok"))
+    return joined.select(*cols, ok.alias("session_ok")).unionByName(anonymous)
 
 
 def redeem_links(api_request: DataFrame, magic_link: DataFrame) -> DataFrame:
