@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldops.session import scratch_path
 
@@ -58,3 +59,15 @@ def mix64(values: np.ndarray) -> np.ndarray:
     x *= np.uint64(0x94D049BB133111EB)
     x ^= x >> np.uint64(31)
     return x
+
+
+#: Rows of a few numbers each that fit a broadcast: some tens of megabytes.
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``rows`` rows; else Spark shuffles the join.
+
+    Counting runs ``df``, so it should be cheap to read again.
+    """
+    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
