@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from fieldops.session import scratch_path
 
 
+BATCH_ROWS = 1000
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``name`` (a file or a folder of part files) under ``root``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
@@ -33,12 +36,14 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dic
                 schema: str) -> DataFrame:
     """Apply ``function`` to every Arrow batch; it returns columns as a dict (or none).
 
-    ``schema`` is the DDL of the result; the columns are converted to its Arrow types.
+    ``schema`` is the DDL of the result; the columns are converted to its Arrow types.  Texts can
+    be long, so the session's Arrow batches are set to ``BATCH_ROWS`` rows.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
     target = to_arrow_schema(StructType.fromDDL(schema))
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

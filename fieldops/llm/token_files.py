@@ -37,7 +37,7 @@ END_ID = 2
 DICTIONARY_SAMPLE = 500
 DICTIONARY_BYTES = 32_768
 BLOCK_BYTES = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 #: A word of Latin letters, perhaps with punctuation behind it.
 _PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+([.,;:!?]*)")
 _encoders: dict[str, "WordEncoder"] = {}
