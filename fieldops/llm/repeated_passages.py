@@ -182,7 +182,9 @@ def _edges(pieces: DataFrame, length: int) -> DataFrame:
             yield decide(waiting)
 
     columns = ["core", "row", "at", "before", "behind"]
-    sorted_out = (kinds.where(F.col("kinds") <= MOST_PIECES).select(*columns).repartition("core")
+    # Few bytes but much work: a fixed number of tasks keeps Spark from putting them together.
+    tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sorted_out = (kinds.where(F.col("kinds") <= MOST_PIECES).select(*columns).repartition(tasks, "core")
                   .sortWithinPartitions("core").mapInArrow(sort, "row long, first int, last int"))
     # Very common cores: every string is its core with the bytes it takes from both sides.
     taken = F.explode(F.sequence(F.lit(0), F.lit(PIECE - 1))).alias("taken")
