@@ -26,8 +26,8 @@ def uuid_from(*parts: Column | str) -> Column:
     )
 
 
-def token_from(*parts: Column | str) -> Column:
-    """An opaque 64-hex-digit token hashed from ``parts``."""
+def token_from(secret: str, *parts: Column | str) -> Column:
+    """A 64-hex-digit token from ``parts`` that only the holder of ``secret`` can compute."""
     cols = [F.coalesce(F.col(p) if isinstance(p, str) else p, F.lit("")).cast("string")
             for p in parts]
-    return F.sha2(F.concat_ws("\u0001", F.lit("token"), *cols), 256)
+    return F.sha2(F.concat(F.lit(secret), F.sha2(F.concat_ws("\u0001", F.lit(secret), *cols), 256)), 256)

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fieldops.session import stage
+
 DEFAULT_BUCKETS = 1024
 
 
@@ -62,11 +64,11 @@ def rank_by(df: DataFrame, order_cols: list[str], out_col: str = "request_seq",
 
     Rows are range-partitioned into ``buckets`` (default: the session's shuffle partitions)
     by the sort keys (Spark samples the key distribution), ranked inside each bucket and
-    shifted by earlier buckets' sizes.
+    shifted by earlier buckets' sizes.  The bucketed rows are stored first: sizes and ranks
+    must come from the same buckets, and a second shuffle would sample other bounds.
     """
     if buckets is None:
         buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(buckets, *order_cols).withColumn(
-        "_bucket", F.spark_partition_id()
-    )
+    ranged = stage(df.repartitionByRange(buckets, *order_cols).withColumn(
+        "_bucket", F.spark_partition_id()))
     return _apply_offsets(ranged, F.col("_bucket"), [F.col(c) for c in order_cols], 1, out_col)

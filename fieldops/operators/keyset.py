@@ -14,12 +14,14 @@ sends the whole input to one partition.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CURSOR_ID = "ffffffff-ffff-ffff-ffff-ffffffffffff"
 DEFAULT_PAGE_SIZE = 10
+UUID_TEXT = re.compile(r"[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}", re.IGNORECASE)
 
 
 def parse_instant(value: str | dt.datetime | None) -> dt.datetime | None:
@@ -51,9 +53,12 @@ def before_cursor(ts: Column, key: Column, cursor_ts: Column, cursor_id: Column)
 
 
 def cursor_bounds(cursor_ts=None, cursor_id=None, as_of=None) -> tuple[Column, Column]:
-    """The two cursor halves; each defaults on its own (to ``as_of`` and the all-f id)."""
+    """The two cursor halves; each defaults on its own (to ``as_of`` and the all-f id).  An id
+    that is no UUID is an error."""
+    if cursor_id is not None and not UUID_TEXT.fullmatch(cursor_id):
+        raise ValueError(f"malformed cursor id: {cursor_id!r}")
     ts = instant_col(cursor_ts if cursor_ts is not None else as_of)
-    key = F.lit(cursor_id if cursor_id is not None else DEFAULT_CURSOR_ID)
+    key = F.lit(cursor_id.lower() if cursor_id is not None else DEFAULT_CURSOR_ID)
     return ts, key
 
 

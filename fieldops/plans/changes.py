@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from fieldops.functions.ids import uuid_from
 from fieldops.plans.access import sync_role_edges
 from fieldops.plans.sessions import distinct_requests
-from fieldops.session import prepare, stage
+from fieldops.operators.versioned import write_version
+from fieldops.session import prepare, scratch_path, stage
 from fieldops.sources.tables import Tables
 
 DELETE_USER_PATH = "/delete-user"
@@ -268,4 +269,6 @@ def append_with_identity(target: DataFrame, requests: DataFrame, as_of: Column,
 
 def run_soft_delete_users(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(prepare(spark), root)
-    return soft_delete_users(t.app_user, t.api_request).select("id", "is_deleted", "deleted_at")
+    out = scratch_path(spark, "soft_delete_users")
+    write_version(soft_delete_users(t.app_user, t.api_request), out, "app_user")
+    return Tables(spark, out).app_user.select("id", "is_deleted", "deleted_at")

@@ -15,6 +15,7 @@ gaps allowed) -- no global ranking is needed.
 
 from __future__ import annotations
 
+import secrets
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +28,7 @@ from fieldops.operators.versioned import append_rows
 from fieldops.plans.details import normalized_mentions
 from fieldops.plans.search import project_search_text
 from fieldops.plans.sessions import distinct_requests, hours
-from fieldops.session import prepare, stage
+from fieldops.session import prepare, scratch_path, stage
 from fieldops.sources.tables import Tables
 
 LOGIN_PATH = "/auth/login"
@@ -46,12 +47,12 @@ class IngestResult:
     def rejects(self) -> DataFrame:
         return self.outcomes.where(F.col("reason").isNotNull()).select(self.key, "reason")
 
-    def write(self, root: str, name: str) -> None:
-        """Append the new rows under ``root/<table>`` and the rejects under
-        ``root/<name>_rejects``."""
+    def write(self, root: str, name: str, batch: str = "0") -> None:
+        """Append the new rows to their tables under ``root`` and the rejects to
+        ``<name>_rejects``; a ``batch`` that is already there is left alone."""
         for table, rows in self.appends.items():
-            append_rows(rows, root, table)
-        append_rows(self.rejects, root, f"{name}_rejects")
+            append_rows(rows, root, table, batch)
+        append_rows(self.rejects, root, f"{name}_rejects", batch)
 
 
 def missing(c: Column | str, text: bool = True) -> Column:
@@ -337,9 +338,11 @@ def login_link_uuid(request_id: Column) -> Column:
 
 
 def ingest_login_links(api_request: DataFrame, app_user: DataFrame,
-                       ttl_hours: int = DEFAULT_TTL_HOURS) -> IngestResult:
+                       ttl_hours: int = DEFAULT_TTL_HOURS, secret: str | None = None) -> IngestResult:
     """Login calls become new unconsumed, unsent sign-in links for known users who are not
-    blacklisted; the token is an opaque value hashed from the request."""
+    blacklisted.  Tokens are keyed with ``secret``, by default a new random one, so that
+    nobody can work them out from a request id."""
+    secret = secret or secrets.token_hex(32)
     calls = distinct_requests(api_request.where(F.col("path") == LOGIN_PATH)).select(
         "request_id", "received_at", F.col("body.email").alias("email"))
     users = app_user.groupBy(F.lower("email").alias("_email")).agg(
@@ -361,7 +364,7 @@ def ingest_login_links(api_request: DataFrame, app_user: DataFrame,
     )
     links = r.where(accepted).select(
         login_link_uuid(F.col("request_id")).alias("uuid"),
-        F.col("email").alias("user_email"), token_from(F.col("request_id")).alias("token"),
+        F.col("email").alias("user_email"), token_from(secret, F.col("request_id")).alias("token"),
         expires.alias("expires_at"), F.lit(False).alias("consumed"), F.lit("login").alias("purpose"),
         F.lit(False).alias("is_sent"), F.col("email").alias("send_to"),
     )
@@ -372,10 +375,14 @@ def ingest_login_links(api_request: DataFrame, app_user: DataFrame,
 
 def run_ingest_messages(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(prepare(spark), root)
-    return ingest_messages(t.message, t.app_user, t.access_rule, t.project).outcomes
+    result = ingest_messages(t.message, t.app_user, t.access_rule, t.project)
+    result.write(scratch_path(spark, "ingest_messages"), "message")
+    return result.outcomes
 
 
 def run_ingest_login_links(spark: SparkSession, root: str,
                            ttl_hours: int = DEFAULT_TTL_HOURS) -> DataFrame:
     t = Tables(prepare(spark), root)
-    return ingest_login_links(t.api_request, t.app_user, ttl_hours).outcomes
+    result = ingest_login_links(t.api_request, t.app_user, ttl_hours)
+    result.write(scratch_path(spark, "ingest_login_links"), "login_links")
+    return result.outcomes

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.ids import uuid_from
+from fieldops.operators.versioned import write_version
 from fieldops.session import prepare, scratch_path
 from fieldops.sources.tables import (
     CRM_TABLES, FILLED, Tables, column_names, read_table, schema_of, table_path,
@@ -167,18 +168,32 @@ def row_violations(t: Tables) -> DataFrame:
 
 # ---------------------------------------------------------------- key clashes
 
-def _clashes(df: DataFrame, table: str, rule: str, key: Column, keep_nulls: bool = False) -> DataFrame:
-    rows = df.select(key.alias("key_value"))
-    if not keep_nulls:
+def _clashes(df: DataFrame, table: str, rule: str, key: Column, parts: list[str] | None = None) -> DataFrame:
+    """Values of ``key`` held by several rows; with ``parts``, rows clash if all those columns are
+    equal (nulls included) and ``key`` only prints them."""
+    rows = df.withColumn("key_value", key)
+    if parts is None:
         rows = rows.where(F.col("key_value").isNotNull())
     return (
-        rows.groupBy("key_value").agg(F.count(F.lit(1)).alias("n"))
+        rows.groupBy("key_value", *(parts or [])).agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") > 1)
         .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "key_value",
                 F.col("n").cast("bigint").alias("n"))
     )
 
 
+LOOKUP_KEY = ["source_table", "category", "value"]
+
+
+def _held_keys(name: str) -> dict[str, Column]:
+    """Rules besides the primary key whose clashes name rows of table ``name``, with their keys."""
+    return {"invoice": {"invoice_number": F.col("number").cast("string")},
+            "quote": {"quote_number": F.col("number").cast("string")},
+            "app_user": {"user_email": F.lower("email")},
+            "lookup_value": {"priority_color": F.when(
+                F.col("source_table") == "project_priority", F.col("color"))}}.get(name, {})
+
+
 def duplicate_keys(t: Tables) -> DataFrame:
     """(table_name, rule, key_value, n) of every key value held by two or more rows."""
     parts = [_clashes(getattr(t, name), name, "primary", F.col(first_column(name)).cast("string"))
@@ -188,7 +203,8 @@ def duplicate_keys(t: Tables) -> DataFrame:
     parts.append(_clashes(t.app_user, "app_user", "user_email", F.lower("email")))
     lv_key = F.concat_ws("|", F.coalesce("source_table", F.lit("")),
                          F.coalesce("category", F.lit("")), F.coalesce("value", F.lit("")))
-    parts.append(_clashes(t.lookup_value, "lookup_value", "lookup_value", lv_key, keep_nulls=True))
+    parts.append(_clashes(t.lookup_value, "lookup_value", "lookup_value", lv_key,
+                          LOOKUP_KEY))
     priorities = t.lookup_value.where(F.col("source_table") == "project_priority")
     parts.append(_clashes(priorities, "lookup_value", "priority_color", F.col("color")))
     out = parts[0]
@@ -241,7 +257,7 @@ def integrity_findings(t: Tables) -> DataFrame:
 
 def integrity_report(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Nightly job: write the findings report to ``out/report`` and split every source table
-    into quarantined rows (a row or orphan finding, or a clashing primary key) and clean
+    into quarantined rows (a row or orphan finding, or any clashing key) and clean
     rows, written in one pass per table to ``out/tables/<table>/quarantined=true|false``;
     return the report."""
     t = Tables(prepare(spark), root)
@@ -256,8 +272,19 @@ def integrity_report(spark: SparkSession, root: str, out: str) -> DataFrame:
         bad = failing.where(F.col("table_name") == name).select(
             F.col("record_key").alias("_bad_key")).distinct()
         df = getattr(t, name)
-        flagged = df.join(bad, df[first_column(name)].cast("string") == bad["_bad_key"], "left")
-        flagged.withColumn("quarantined", F.col("_bad_key").isNotNull()).drop("_bad_key") \
+        bad = bad.withColumn("_bad", F.lit(True))
+        flagged = df.join(bad, df[first_column(name)].cast("string").eqNullSafe(bad["_bad_key"]), "left")
+        flagged = flagged.withColumn("quarantined", F.col("_bad").isNotNull()).drop("_bad_key", "_bad")
+        for rule, key in _held_keys(name).items():
+            held = report.where((F.col("table_name") == name) & (F.col("check") == "duplicate")
+                                & (F.col("detail") == rule)).select(F.col("record_key").alias("_held"))
+            flagged = flagged.withColumn("_key", key).join(held, F.col("_key") == F.col("_held"), "left")
+            flagged = flagged.withColumn("quarantined", F.col("quarantined") | F.col("_held").isNotNull()) \
+                .drop("_key", "_held")
+        if name == "lookup_value":  # a fixed list of about a hundred rows
+            same = F.count(F.lit(1)).over(Window.partitionBy(*LOOKUP_KEY))
+            flagged = flagged.withColumn("quarantined", F.col("quarantined") | (same > 1))
+        flagged \
             .write.mode("errorifexists").partitionBy("quarantined") \
             .parquet(os.path.join(out, "tables", name))
     return report
@@ -306,4 +333,9 @@ def run_integrity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_seed_lookups(spark: SparkSession, root: str) -> DataFrame:
-    return seed_lookups(Tables(prepare(spark), root).lookup_value)
+    lookup_value = Tables(prepare(spark), root).lookup_value
+    seeded = seed_lookups(lookup_value)
+    times = lookup_value.select("id", "created_at", "updated_at")
+    write_version(seeded.join(times, "id", "left").select(*lookup_value.columns),
+                  scratch_path(spark, "seed_lookups"), "lookup_value")
+    return seeded

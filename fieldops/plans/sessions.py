@@ -18,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldops.session import prepare
+from fieldops.operators.versioned import append_rows, write_version
+from fieldops.session import prepare, scratch_path, stage
 from fieldops.sources.tables import Tables
 
 SESSION_HOURS = 24
@@ -220,6 +221,15 @@ def redeem_links(api_request: DataFrame, magic_link: DataFrame) -> DataFrame:
     )
 
 
+def consume_links(magic_link: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The link table with ``consumed`` set for links that an attempt has redeemed."""
+    used = outcomes.where(F.col("outcome") == "redeemed").select(
+        F.col("link_uuid").alias("_used")).distinct()
+    joined = magic_link.join(used, magic_link["uuid"] == used["_used"], "left")
+    return joined.withColumn("consumed", F.col("consumed") | F.col("_used").isNotNull()).select(
+        *magic_link.columns)
+
+
 def membership_changes(api_request: DataFrame, app_user: DataFrame | None = None,
                        dedupe: bool = True) -> DataFrame:
     """(set_name, key, op, t, r) changes: session issue/revoke and blacklist add/remove,
@@ -284,7 +294,12 @@ def run_active_sessions(spark: SparkSession, root: str, as_of=None) -> DataFrame
 
 def run_redeem_links(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(prepare(spark), root)
-    return redeem_links(t.api_request, t.magic_link)
+    outcomes = stage(redeem_links(t.api_request, t.magic_link))
+    out = scratch_path(spark, "redeem_links")
+    write_version(consume_links(t.magic_link, outcomes), out, "magic_link")
+    append_rows(outcomes.where(F.col("outcome") == "redeemed").select(
+        "request_id", "link_uuid", F.col("session_expires_at").alias("expires_at")), out, "session")
+    return outcomes
 
 
 def run_membership_state(spark: SparkSession, root: str) -> DataFrame:

@@ -179,8 +179,9 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``root`` under its declared schema."""
-    return spark.read.schema(schema_of(name)).parquet(table_path(root, name))
+    """Read table ``name`` from ``root`` under its declared schema; batch folders add no column."""
+    schema = schema_of(name)
+    return spark.read.schema(schema).parquet(table_path(root, name)).select(*schema.names)
 
 
 class Tables:

@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 
 from fieldops.plans.feeds import build_notifications, latest_events, notification_rows
 from fieldops.plans.ingest import ingest_login_links, login_link_uuid
+from fieldops.operators.versioned import write_version
 from fieldops.session import prepare, scratch_path
 from fieldops.sources.tables import Tables, schema_of
 from fieldops.streaming.common import delta_writer, read_stream, resolve_latest, run_available
@@ -81,10 +82,14 @@ def mark_sent(magic_link: DataFrame, receipts: DataFrame) -> DataFrame:
     ])
 
 
-def notification_emails(notifications: DataFrame) -> DataFrame:
-    """Emails to the triggering user of each notification; notifications without one drop."""
-    kept = notifications.where(F.col("triggered_by_user").isNotNull()
-                               & (F.col("triggered_by_user") != ""))
+def has_recipient(column: str) -> Column:
+    return F.col(column).isNotNull() & (F.col(column) != "")
+
+
+def notification_emails(notifications: DataFrame, keep_all: bool = False) -> DataFrame:
+    """Emails to the triggering user of each notification; notifications without one drop,
+    unless ``keep_all`` asks for them, without a recipient."""
+    kept = notifications if keep_all else notifications.where(has_recipient("triggered_by_user"))
     created = F.date_format("created_at", ISO_UTC)
     body = F.concat(
         F.lit("You have a new notification:\n"), F.lit("Content: "), F.coalesce("content", F.lit("")),
@@ -116,13 +121,14 @@ def stream_notification_outbox(spark: SparkSession, root: str, outbox: str,
                                checkpoint: str) -> DataFrame:
     """Emails of the notifications built from the event stream.  The newest version of an
     event id wins, so the stream keeps the latest event per id as state (update mode) and
-    each batch writes the changed emails as a delta."""
+    each batch writes the changed emails as a delta.  An event that turns into an error has no
+    recipient any more; its delta replaces the older mail and drops out at the end."""
     latest = latest_events(read_stream(spark, root, "events"))
-    emails = notification_emails(notification_rows(latest))
+    emails = notification_emails(notification_rows(latest), keep_all=True)
     run_available(emails, checkpoint, mode="update", foreach_batch=delta_writer(outbox))
     schema = notification_emails(build_notifications(
         spark.createDataFrame([], schema_of("events")))).schema
-    return resolve_latest(spark, outbox, ["notification_id"], schema)
+    return resolve_latest(spark, outbox, ["notification_id"], schema).where(has_recipient("recipient"))
 
 
 def schedule_pending_deliveries(spark: SparkSession, root: str, receipts_path: str,
@@ -132,13 +138,13 @@ def schedule_pending_deliveries(spark: SparkSession, root: str, receipts_path: s
     writes the pending emails of that tick into ``outbox/batch_id=<n>``.  Returns the
     running query; stop it to end the schedule."""
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
-    links = Tables(spark, root).magic_link
 
     def tick(_: DataFrame, batch_id: int) -> None:
         try:
             receipts = spark.read.parquet(receipts_path)
         except AnalysisException:
             receipts = None
+        links = Tables(spark, root).magic_link  # with the links added since the last tick
         pending_deliveries(links, receipts, base_url).write.mode("overwrite").parquet(
             os.path.join(outbox, f"batch_id={batch_id}"))
 
@@ -179,8 +185,14 @@ def run_notification_outbox(spark: SparkSession, root: str) -> DataFrame:
                                       os.path.join(base, "checkpoint"))
 
 
-def run_pending_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return pending_deliveries(Tables(prepare(spark), root).magic_link)
+def run_pending_deliveries(spark: SparkSession, root: str, receipts: DataFrame | None = None) -> DataFrame:
+    """Mails still to be sent; links named by ``receipts`` are marked sent in the next link table."""
+    links = Tables(prepare(spark), root).magic_link
+    if receipts is None:
+        receipts = spark.createDataFrame([], "link_uuid string")
+    out = scratch_path(spark, "pending_deliveries")
+    write_version(mark_sent(links, receipts), out, "magic_link")
+    return pending_deliveries(Tables(spark, out).magic_link)
 
 
 def run_login_link_delivery(spark: SparkSession, root: str) -> DataFrame:

@@ -71,7 +71,6 @@ JOBS = {
     "link_outbox": outbox.run_link_outbox,
     "insert_feed": outbox.run_insert_feed,
     "pending_deliveries": outbox.run_pending_deliveries,
-    "login_link_delivery": outbox.run_login_link_delivery,
     "invoice_aging": reports.run_invoice_aging,
     "assignee_workload": reports.run_assignee_workload,
 }
@@ -107,6 +106,16 @@ def test_batch_and_stream_match_reference_sql(spark, name):
     assert_same(stream(spark, root), sql, root)
 
 
+def test_login_links_have_fresh_tokens(spark):
+    root = data("sf0.001")
+    mails = outbox.run_login_link_delivery(spark, root)
+    assert_same(mails, reference_sql("login_link_delivery"), root,
+                columns=["request_id", "recipient", "subject"])
+    links = {r.link for r in mails.collect()}
+    assert len(links) == mails.count()
+    assert links.isdisjoint(r.link for r in outbox.run_login_link_delivery(spark, root).collect())
+
+
 def test_notification_outbox_addresses(spark):
     root = data("sf0.001")
     emails = outbox.run_notification_outbox(spark, root)
