@@ -14,6 +14,16 @@ from fieldops.session import scratch_path
 
 
 BATCH_ROWS = 1000
+_LIBRARY = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library from where the driver does, and keep their batches small.
+
+    Texts can be long, so Arrow batches are set to ``BATCH_ROWS`` rows.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", _LIBRARY)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -36,14 +46,13 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dic
                 schema: str) -> DataFrame:
     """Apply ``function`` to every Arrow batch; it returns columns as a dict (or none).
 
-    ``schema`` is the DDL of the result; the columns are converted to its Arrow types.  Texts can
-    be long, so the session's Arrow batches are set to ``BATCH_ROWS`` rows.
+    ``schema`` is the DDL of the result; the columns are converted to its Arrow types.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
     target = to_arrow_schema(StructType.fromDDL(schema))
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    prepare_workers(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -29,7 +29,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fieldops.llm.common import map_batches, read_table, staged
+from fieldops.llm.common import map_batches, prepare_workers, read_table, staged
 from fieldops.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -137,6 +137,7 @@ def _compression(data: bytes) -> zstandard.ZstdCompressionDict:
 def write_token_files(documents: DataFrame, folder: str, tokenizer_dir: str | None = None) -> None:
     """Encode every text of ``documents`` (doc_id, text) and write token files to ``folder``."""
     spark = documents.sparkSession
+    prepare_workers(spark)
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     with open(path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
@@ -205,6 +206,7 @@ def read_token_files(spark: SparkSession, folder: str, doc_ids: list[int] | None
     ``start`` counts the ids of all documents before.  With ``doc_ids`` only the blocks that can
     hold those documents are read and only their frames are unpacked.
     """
+    prepare_workers(spark)
     blocks = spark.read.schema(_BLOCK_DDL).parquet(os.path.join(folder, "blocks"))
     wanted = set(doc_ids) if doc_ids is not None else None
     if wanted is not None:
