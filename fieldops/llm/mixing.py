@@ -172,7 +172,7 @@ def mix_documents(spark: SparkSession, documents: DataFrame, root: str) -> DataF
     uses = staged(mixed(documents).groupBy("k1", "k2").agg(
         F.round(F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).cast("int").alias("_times"))
         .where("_times > 0"), "mixing-uses")
-    keys = documents.withColumns({"k1": F.xxhash64("doc_id", "text"), "k2": F.xxhash64("text", "doc_id")})
-    rows = keys.select("k1", "k2", F.struct(*documents.columns).alias("_row"))
+    rows = documents.select(F.xxhash64("doc_id", "text").alias("k1"), F.xxhash64("text", "doc_id").alias("k2"),
+                            F.struct(*documents.columns).alias("_row"))
     return (rows.join(broadcast_if_small(uses), ["k1", "k2"])
             .select("_row", F.explode(F.sequence(F.lit(1), "_times"))).select("_row.*"))

@@ -152,8 +152,8 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
     return Model(weights, float(fitted[-1]))
 
 
-def score(documents: DataFrame, model: Model, keep: list[str]) -> DataFrame:
-    """``documents`` cut to the columns ``keep``, with ``score`` from 0 to 1 for each text."""
+def score(documents: DataFrame, model: Model, keep: list[str], name: str = "score") -> DataFrame:
+    """``documents`` cut to the columns ``keep``, with a column ``name`` from 0 to 1 for each text."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                        for f in documents.select(*keep).schema)
@@ -161,10 +161,10 @@ def score(documents: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     def run(batch):
         rate = shared.value.score
         return ({c: batch.column(c) for c in keep}
-                | {"score": [rate(t) for t in batch.column("_text").to_pylist()]})
+                | {name: [rate(t) for t in batch.column("_scored_text").to_pylist()]})
 
-    return map_batches(documents.select(*keep, F.col("text").alias("_text")), run,
-                       f"{schema}, score double")
+    return map_batches(documents.select(*keep, F.col("text").alias("_scored_text")), run,
+                       f"{schema}, `{name}` double")
 
 
 def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -179,4 +179,5 @@ def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """The documents that score below 0.5, with all their columns."""
     model = train(documents, read_table(spark, root, "labels"))
-    return score(documents, model, documents.columns).where("score < 0.5").drop("score")
+    scored = score(documents, model, documents.columns, "_toxicity")
+    return scored.where("_toxicity < 0.5").drop("_toxicity")

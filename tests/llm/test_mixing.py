@@ -51,4 +51,4 @@ def test_empty_table_and_copies(spark):
     frame = spark.createDataFrame([(1, "a b", "s", 7)] * 2 + [(2, "", "s", 7)],
                                   "doc_id long, text string, source string, k1 int")
     assert mixing.mixed(frame.limit(0)).count() == 0
-    assert [r.doc_id for r in mixing.mix_documents(spark, frame, "").collect()] == [1, 1]
+    assert [tuple(r) for r in mixing.mix_documents(spark, frame, "").collect()] == [(1, "a b", "s", 7)] * 2
