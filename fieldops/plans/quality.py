@@ -185,6 +185,14 @@ def _clashes(df: DataFrame, table: str, rule: str, key: Column, parts: list[str]
 LOOKUP_KEY = ["source_table", "category", "value"]
 
 
+def printed_key(parts: list[str]) -> Column:
+    """The columns ``parts`` joined by ``|`` so that different keys never print alike: ``\\`` and
+    ``|`` inside a part are escaped by a backslash and a null part is ``\\N``."""
+    return F.concat_ws("|", *[
+        F.coalesce(F.replace(F.replace(F.col(c), F.lit("\\"), F.lit("\\\\")), F.lit("|"), F.lit("\\|")),
+                   F.lit("\\N")) for c in parts])
+
+
 def _held_keys(name: str) -> dict[str, Column]:
     """Rules besides the primary key whose clashes name rows of table ``name``, with their keys."""
     return {"invoice": {"invoice_number": F.col("number").cast("string")},
@@ -201,9 +209,7 @@ def duplicate_keys(t: Tables) -> DataFrame:
     parts.append(_clashes(t.invoice, "invoice", "invoice_number", F.col("number").cast("string")))
     parts.append(_clashes(t.quote, "quote", "quote_number", F.col("number").cast("string")))
     parts.append(_clashes(t.app_user, "app_user", "user_email", F.lower("email")))
-    lv_key = F.concat_ws("|", F.coalesce("source_table", F.lit("")),
-                         F.coalesce("category", F.lit("")), F.coalesce("value", F.lit("")))
-    parts.append(_clashes(t.lookup_value, "lookup_value", "lookup_value", lv_key,
+    parts.append(_clashes(t.lookup_value, "lookup_value", "lookup_value", printed_key(LOOKUP_KEY),
                           LOOKUP_KEY))
     priorities = t.lookup_value.where(F.col("source_table") == "project_priority")
     parts.append(_clashes(priorities, "lookup_value", "priority_color", F.col("color")))

@@ -8,13 +8,13 @@ report over an export meaningful however old the export is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.lookups import status_slice
 from fieldops.plans.rollups import COLLECTED_VALUES, MONEY, OPEN_VALUES
 from fieldops.plans.sessions import distinct_requests
-from fieldops.session import prepare
+from fieldops.session import prepare, stage
 from fieldops.sources.tables import Tables
 
 # Aging buckets by days past due: (label, lowest day, highest day or None).
@@ -80,6 +80,57 @@ def route_latency_daily(api_request: DataFrame) -> DataFrame:
              "max_ms")
 
 
+def reply_times(message: DataFrame, app_user: DataFrame) -> DataFrame:
+    """Every wait of a client for an answer in project chat, with the staff reply that ended it.
+
+    A wait starts at a client message with no client message right before it and ends at the next
+    staff message of the project.  Chats are cut into days, because one project may hold a large
+    share of all messages: windows run within a day, and a table of one row per project and day
+    carries the side of the last message, the client messages so far and the next reply across.
+    """
+    senders = app_user.select(F.col("id").alias("sender_id"), "is_client", "client_id")
+    within = Window.partitionBy("project_id", "day")
+    forward, backward = (within.orderBy("created_at", "id"),
+                         within.orderBy(F.desc("created_at"), F.desc("id")))
+    turns = stage(
+        message.where(~F.col("is_deleted")).join(senders, "sender_id")
+        .select("project_id", F.to_date("created_at").alias("day"), "created_at", "id", "is_client", "client_id")
+        .withColumn("asked", F.count_if("is_client").over(forward.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("follows_client", F.lag("is_client").over(forward))
+        .withColumn("reply", F.last(F.when(~F.col("is_client"), F.struct("created_at", "id", "asked")), True)
+                    .over(backward.rowsBetween(Window.unboundedPreceding, 0)))
+    )
+    days = Window.partitionBy("project_id").orderBy("day")
+    later = Window.partitionBy("project_id").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        turns.groupBy("project_id", "day")
+        .agg(F.count_if("is_client").alias("n"),
+             F.max_by("is_client", F.struct("created_at", "id")).alias("ends_with_client"),
+             F.min(F.when(~F.col("is_client"), F.struct("created_at", "id", "asked"))).alias("first_reply"))
+        .withColumn("before", F.coalesce(F.sum("n").over(days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .withColumn("total", F.sum("n").over(Window.partitionBy("project_id")))
+        .withColumn("client_before", F.coalesce(F.lag("ends_with_client").over(days), F.lit(False)))
+        .withColumn("next_reply", F.last(F.when(F.col("first_reply").isNotNull(), F.struct(
+            "first_reply.created_at", "first_reply.id",
+            (F.col("first_reply.asked") + F.col("before")).alias("asked"))), True).over(later))
+        .select("project_id", "day", "before", "total", "client_before", "next_reply")
+    )
+    start = F.col("asked") + F.col("before")
+    same_day = F.when(F.col("reply").isNotNull(), F.struct(
+        "reply.created_at", "reply.id", (F.col("reply.asked") + F.col("before")).alias("asked")))
+    waits = (
+        turns.where("is_client").join(carried, ["project_id", "day"])
+        .where(~F.coalesce("follows_client", "client_before"))
+        .withColumn("ended", F.coalesce(same_day, "next_reply"))
+    )
+    micros = F.unix_micros("ended.created_at") - F.unix_micros("created_at")
+    return waits.select(
+        F.col("id").alias("message_id"), "project_id", "client_id", F.col("created_at").alias("asked_at"),
+        (F.coalesce("ended.asked", "total") - start + 1).alias("client_messages"),
+        F.col("ended.id").alias("reply_id"), F.col("ended.created_at").alias("replied_at"),
+        F.floor(micros / 1_000_000).alias("wait_seconds"))
+
+
 def run_invoice_aging(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t = Tables(prepare(spark), root)
     at = _newest(t.invoice, "created_at") if as_of is None else F.lit(as_of).cast("timestamp")
@@ -94,3 +145,8 @@ def run_assignee_workload(spark: SparkSession, root: str, as_of=None) -> DataFra
 
 def run_route_latency_daily(spark: SparkSession, root: str) -> DataFrame:
     return route_latency_daily(Tables(prepare(spark), root).api_request)
+
+
+def run_reply_times(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(prepare(spark), root)
+    return reply_times(t.message, t.app_user)

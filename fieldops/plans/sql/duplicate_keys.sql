@@ -13,6 +13,6 @@ SELECT table_name, rule, key_value, CAST(n AS BIGINT) AS n FROM (
   UNION ALL SELECT 'invoice', 'invoice_number', CAST(number AS VARCHAR), count(*) FROM invoice WHERE number IS NOT NULL GROUP BY 3 HAVING count(*) > 1
   UNION ALL SELECT 'quote', 'quote_number', CAST(number AS VARCHAR), count(*) FROM quote WHERE number IS NOT NULL GROUP BY 3 HAVING count(*) > 1
   UNION ALL SELECT 'app_user', 'user_email', lower(email), count(*) FROM app_user WHERE email IS NOT NULL GROUP BY 3 HAVING count(*) > 1
-  UNION ALL SELECT 'lookup_value', 'lookup_value', concat_ws('|', coalesce(source_table, ''), coalesce(category, ''), coalesce(value, '')), count(*) FROM lookup_value GROUP BY source_table, category, value HAVING count(*) > 1
+  UNION ALL SELECT 'lookup_value', 'lookup_value', concat_ws('|', coalesce(replace(replace(source_table, '\', '\\'), '|', '\|'), '\N'), coalesce(replace(replace(category, '\', '\\'), '|', '\|'), '\N'), coalesce(replace(replace(value, '\', '\\'), '|', '\|'), '\N')), count(*) FROM lookup_value GROUP BY source_table, category, value HAVING count(*) > 1
   UNION ALL SELECT 'lookup_value', 'priority_color', color, count(*) FROM lookup_value WHERE source_table = 'project_priority' AND color IS NOT NULL GROUP BY 3 HAVING count(*) > 1
 )

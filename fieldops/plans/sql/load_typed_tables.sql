@@ -11,3 +11,7 @@ UNION ALL SELECT 'message' AS table_name, CAST(count(*) AS BIGINT) AS row_count
 UNION ALL SELECT 'onboarding_form' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM onboarding_form
 UNION ALL SELECT 'magic_link' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM magic_link
 UNION ALL SELECT 'api_request' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM api_request
+UNION ALL SELECT 'user_recovery_params' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM user_recovery_params
+UNION ALL SELECT 'user_key' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM user_key
+UNION ALL SELECT 'client_password' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM client_password
+UNION ALL SELECT 'account_request' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM account_request

@@ -91,6 +91,20 @@ TABLE_DDL: dict[str, str] = {
         "body struct<token:string, email:string, term:string, client_id:string, "
         "project_id:string, target_path:string>, user_agent string, latency_ms int"
     ),
+    "user_recovery_params": (
+        "user_email string, iv binary, salt binary, kdf_params string, digest binary, "
+        "created_at timestamp, updated_at timestamp"
+    ),
+    "user_key": "user_email string, purpose string, public_key binary, created_at timestamp",
+    "client_password": (
+        "user_email string, client_id string, encrypted_password binary, iv binary, salt binary, "
+        "kdf_params string, created_at timestamp, updated_at timestamp"
+    ),
+    "account_request": (
+        "request_id bigint, received_at timestamp, path string, link_uuid string, email string, "
+        "first_name string, last_name string, account_type string, assign_to string, "
+        "digest binary, iv binary, salt binary, kdf_params string, public_key binary"
+    ),
     # The shared product-analytics event stream; notifications are built from it.
     "events": (
         "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, "
@@ -147,10 +161,11 @@ FILLED: dict[str, list[str]] = {
     ],
 }
 
-# The twelve CRM tables, in the order the typed load writes them.
+# The CRM tables, in the order the typed load writes them.
 CRM_TABLES = [
     "lookup_value", "client", "app_user", "access_rule", "project", "document", "invoice",
     "quote", "message", "onboarding_form", "magic_link", "api_request",
+    "user_recovery_params", "user_key", "client_password", "account_request",
 ]
 
 

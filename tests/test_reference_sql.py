@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldops.plans import (
-    access, changes, details, directory, feeds, ingest, quality, reports, rollups, search,
-    sessions,
+    access, accounts, changes, details, directory, feeds, ingest, ownership, quality, reports,
+    rollups, search, sessions,
 )
 from fieldops.streaming import outbox, state
 
@@ -73,6 +73,12 @@ JOBS = {
     "pending_deliveries": outbox.run_pending_deliveries,
     "invoice_aging": reports.run_invoice_aging,
     "assignee_workload": reports.run_assignee_workload,
+    "merge_duplicate_clients": ownership.run_merge_duplicate_clients,
+    "client_handover": ownership.run_client_handover,
+    "policy_usage": access.run_policy_usage,
+    "reply_times": reports.run_reply_times,
+    "ingest_invite_links": accounts.run_ingest_invite_links,
+    "recovery_params": accounts.run_recovery_params,
 }
 
 # Jobs whose batch and stream forms must both equal the same SQL.
@@ -90,7 +96,9 @@ def test_matches_reference_sql_small(spark, name):
 
 
 @pytest.mark.parametrize("name", ["clients_page", "client_aggregates", "request_gate",
-                                  "bulk_search", "policy_decisions", "ingest_messages"])
+                                  "bulk_search", "policy_decisions", "ingest_messages",
+                                  "duplicate_keys", "client_handover", "policy_usage", "reply_times",
+                                  "ingest_invite_links"])
 def test_matches_reference_sql_with_repeats(spark, name):
     """The odd tables hold nulls, repeated rows and repeated keys."""
     root = data("odd")
