@@ -228,7 +228,7 @@ def billings_page(invoice: DataFrame, lookup_value: DataFrame, document: DataFra
     paged = keyset_page(rows, ts_col="date_created", id_col="invoice_id", **page)
     files = document.select(F.col("id").alias("_doc_id"), "file_url", "file_name",
                             "file_extension", "document_type")
-    files = files.join(F.broadcast(paged.select(F.col("file_id").alias("_doc_id")).distinct()),
+    files = files.join(paged.select(F.col("file_id").alias("_doc_id")).distinct(),
                        "_doc_id", "left_semi")
     out = paged.join(files, paged["file_id"] == files["_doc_id"], "left")
     return out.select(

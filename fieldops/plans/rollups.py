@@ -91,10 +91,10 @@ def collected_for(clients: DataFrame, client: DataFrame, invoice: DataFrame,
                   lookup_value: DataFrame) -> DataFrame:
     """``total_collected`` of the live clients among ``clients`` (a frame of ``client_id``).
 
-    Used by paged lists, whose ``clients`` frame is one page: the page is bounded by its
-    size, so it is broadcast and only the invoices of those clients are aggregated.
+    Used by paged lists, whose ``clients`` frame is one page: only the
+    invoices of those clients are aggregated.  The caller sets the page size, so Spark picks the join.
     """
-    ids = F.broadcast(clients.select("client_id").distinct())
+    ids = clients.select("client_id").distinct()
     live = client.where(~F.col("is_deleted")).select(F.col("id").alias("client_id"))
     live_ids = live.join(ids, "client_id", "left_semi")
     inv = invoice.join(ids, "client_id", "left_semi")
