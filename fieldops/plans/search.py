@@ -45,8 +45,8 @@ def joined_slots(*slots: Column | str) -> Column:
 
 
 def project_search_text(project: DataFrame, client: DataFrame, app_user: DataFrame,
-                        lookup_value: DataFrame) -> DataFrame:
-    """(id, search_text) of every project, deleted ones included."""
+                        lookup_value: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, search_text) of every project, deleted ones included, with its columns ``keep``."""
     contacts = client.where(~F.col("is_deleted")).select(
         F.col("id").alias("_cid"),
         F.concat(F.col("poc_first_name"), F.lit(" "), F.col("poc_last_name")).alias("_contact"),
@@ -75,7 +75,7 @@ def project_search_text(project: DataFrame, client: DataFrame, app_user: DataFra
         "planned_resolution", "material_parts_needed", "_contact", "_assignee", "pr_value",
         "ty_value", "tr_value", "st_value", "sn_value",
     )
-    return rows.select("id", text.alias("search_text"))
+    return rows.select("id", text.alias("search_text"), *keep)
 
 
 def entity_search_text(client: DataFrame, document: DataFrame, quote: DataFrame,
@@ -106,9 +106,8 @@ def search_corpus(project: DataFrame, client: DataFrame, app_user: DataFrame,
                   lookup_value: DataFrame, document: DataFrame, quote: DataFrame,
                   invoice: DataFrame, message: DataFrame) -> DataFrame:
     """All six entity kinds as (source_table, record_id, search_text, is_deleted)."""
-    texts = project_search_text(project, client, app_user, lookup_value)
-    flags = project.select("id", "is_deleted")
-    projects = texts.join(flags, "id").select(
+    texts = project_search_text(project, client, app_user, lookup_value, keep=("is_deleted",))
+    projects = texts.select(
         F.lit("project").alias("source_table"), F.col("id").alias("record_id"), "search_text",
         "is_deleted",
     )
@@ -151,10 +150,10 @@ def project_search(project: DataFrame, client: DataFrame, app_user: DataFrame,
     else:
         pattern_col = term_like_pattern_col(term)
     live = project.where(~F.col("is_deleted"))
-    texts = project_search_text(live, client, app_user, lookup_value)
+    texts = project_search_text(live, client, app_user, lookup_value,
+                                keep=("business_name", "created_at"))
     return (
         texts.where(matches(F.col("search_text"), pattern_col))
-        .join(live.select("id", "business_name", "created_at"), "id")
         .orderBy(F.col("created_at").desc(), F.col("id").desc())
         .limit(limit)
         .select("id", "business_name", "created_at", "search_text")
@@ -170,15 +169,20 @@ def logged_terms(api_request: DataFrame) -> DataFrame:
     )
 
 
-def most_searched_term(api_request: DataFrame) -> Column:
-    """Scalar subquery: the most often logged search term of at least the minimum length."""
-    counted = (
+def most_searched_term(api_request: DataFrame) -> str | Column:
+    """The most often logged search term of at least the minimum length; a null column, which
+    matches nothing, if there is none.
+
+    The term is fetched first, so that the search compiles its pattern once and not per row.
+    """
+    top = (
         api_request.where((F.col("path") == SEARCH_PATH) & F.col("body.term").isNotNull()
                           & (F.char_length("body.term") >= MIN_TERM_LENGTH))
         .groupBy(F.col("body.term").alias("term"))
         .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.desc("n"), "term").first()
     )
-    return counted.agg(F.min_by("term", F.struct(-F.col("n"), F.col("term")))).scalar()
+    return top["term"] if top else F.lit(None).cast("string")
 
 
 def bulk_search(terms: DataFrame, corpus: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:

@@ -128,8 +128,9 @@ def active_sessions(api_request: DataFrame, magic_link: DataFrame, as_of: Column
 
 
 def session_validity(requests: DataFrame, api_request: DataFrame,
-                     keep: list[str] | None = None) -> DataFrame:
-    """(request_id, session_ok) for ``requests`` (request_id, received_at, session_jti).
+                     keep: list[str]) -> DataFrame:
+    """Every row of ``requests`` as request_id, received_at, session_jti, the columns ``keep`` and
+    ``session_ok`` (false without a session).
 
     A request's session is live if, counting only events received at or before the request,
     the session was issued, is not revoked, and its latest renewal is less than 24 hours old.
@@ -137,53 +138,45 @@ def session_validity(requests: DataFrame, api_request: DataFrame,
     request's UTC day or the day before; so the as-of lookup is a window partitioned by
     (session, day) plus a per-(session, day) maximum carried over from the previous day.
 
-    With ``keep``, every request is returned (those without a session with ``session_ok``
-    false) together with ``received_at``, ``session_jti`` and the ``keep`` columns, so a
-    caller needs no join back to the request rows.
+    A request without a session counts as a session of its own, so those requests spread over
+    all tasks.  The session events, a small part of the log, are stored once.
     """
-    extra = [c for c in (keep or []) if c not in ("request_id", "received_at", "session_jti")]
-    events = session_events(api_request)
-    bounds, renewals = session_bounds(events)
+    carried = ["request_id", "session_jti", *keep]
+    bounds, renewals = session_bounds(stage(session_events(api_request)))
+    bounds = bounds.withColumnRenamed("session_jti", "_issued")
     day = F.to_date("received_at")
-    reqs = requests.where(F.col("session_jti").isNotNull()).select(
-        "request_id", "received_at", "session_jti", *extra
-    )
+    session = F.coalesce("session_jti", F.concat(F.lit("request "), F.col("request_id")))
     types = {f.name: f.dataType for f in requests.schema.fields}
-    marks = renewals.select("session_jti", "received_at", F.lit(0).alias("_is_req"),
-                            F.col("received_at").alias("_renewal"),
-                            F.lit(None).cast("bigint").alias("request_id"),
-                            *[F.lit(None).cast(types[c]).alias(c) for c in extra])
-    asks = reqs.select("session_jti", "received_at", F.lit(1).alias("_is_req"),
-                       F.lit(None).cast("timestamp").alias("_renewal"), "request_id", *extra)
+    marks = renewals.select(F.col("session_jti").alias("_session"), "received_at",
+                            F.lit(0).alias("_is_req"), F.col("received_at").alias("_renewal"),
+                            *[F.lit(None).cast(types[c]).alias(c) for c in carried])
+    asks = requests.select(session.alias("_session"), "received_at", F.lit(1).alias("_is_req"),
+                           F.lit(None).cast("timestamp").alias("_renewal"), *carried)
     both = marks.unionByName(asks).withColumn("_day", day)
-    w = (Window.partitionBy("session_jti", "_day").orderBy("received_at", "_is_req")
+    w = (Window.partitionBy("_session", "_day").orderBy("received_at", "_is_req")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     same_day = (
         both.withColumn("_latest", F.max("_renewal").over(w))
         .where(F.col("_is_req") == 1)
-        .select("request_id", "session_jti", "received_at", "_day", "_latest", *extra)
+        .select("_session", "received_at", "_day", "_latest", *carried)
     )
     per_day = renewals.groupBy(F.col("session_jti").alias("_prev_jti"),
                                day.alias("_prev_day")).agg(
         F.max("received_at").alias("_prev_latest")
     )
     joined = (
-        same_day.join(per_day, (F.col("session_jti") == F.col("_prev_jti"))
+        same_day.join(per_day, (F.col("_session") == F.col("_prev_jti"))
                       & (F.col("_prev_day") == F.date_sub(F.col("_day"), 1)), "left")
-        .join(bounds, "session_jti", "left")
+        .join(bounds, F.col("_session") == F.col("_issued"), "left")
     )
     latest = F.coalesce(F.col("_latest"), F.col("_prev_latest"))
     ok = (
-        F.col("fi").isNotNull() & (F.col("fi.t") <= F.col("received_at"))
+        F.col("session_jti").isNotNull()
+        & F.col("fi").isNotNull() & (F.col("fi.t") <= F.col("received_at"))
         & (F.col("fr").isNull() | (F.col("fr.t") > F.col("received_at")))
         & latest.isNotNull() & ((latest + hours(SESSION_HOURS)) > F.col("received_at"))
     )
-    if keep is None:
-        return joined.select("request_id", ok.alias("session_ok"))
-    cols = ["request_id", "received_at", "session_jti", *extra]
-    anonymous = requests.where(F.col("session_jti").isNull()).select(
-        *cols, F.lit(False).alias("session_ok"))
-    return joined.select(*cols, ok.alias("session_ok")).unionByName(anonymous)
+    return joined.select("received_at", *carried, ok.alias("session_ok"))
 
 
 def redeem_links(api_request: DataFrame, magic_link: DataFrame) -> DataFrame:
