@@ -3,7 +3,9 @@
 Each distinct n-gram of a text is one feature.  Its value is the naive Bayes log-count ratio
 of the n-gram between toxic and clean training texts, so the linear model starts from features
 that already lean the right way.  Training reads a bounded number of labelled rows
-(``TRAIN_TOXIC`` and ``TRAIN_CLEAN``); scoring reads every text to its end.
+(``TRAIN_TOXIC`` and ``TRAIN_CLEAN``); the intercept is then set back to the share of toxic texts
+among all labels, so a score means the same however large the tables are.  Scoring reads every
+text to its end.
 
 Texts that are null or shorter than an n-gram have no features and get the model's base score.
 Label rows with a null id or a label other than 0 and 1 are ignored; a document labelled both
@@ -66,11 +68,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(fold == 0, F.lit(False))
 
 
-def _training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """(toxic, grams) of a bounded, repeatable choice of labelled documents."""
+def _training_rows(documents: DataFrame, labels: DataFrame) -> tuple[DataFrame, float]:
+    """(toxic, grams) of a bounded, repeatable choice of labelled documents, and the log-odds by
+    which all labels are more toxic than that choice."""
     known = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()
                           & ~held_out(F.col("doc_id")))
              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    shift = float(np.log(max(1.0, sizes.get(1, 0) / TRAIN_TOXIC))
+                  - np.log(max(1.0, sizes.get(0, 0) / TRAIN_CLEAN)))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     chosen = (known.where("toxic = 1").orderBy(*order).limit(TRAIN_TOXIC)
               .unionByName(known.where("toxic = 0").orderBy(*order).limit(TRAIN_CLEAN)))
@@ -82,7 +88,7 @@ def _training_rows(documents: DataFrame, labels: DataFrame) -> DataFrame:
                 "grams": [gram_buckets(t).tobytes() for t in batch.column("text").to_pylist()]}
 
     return staged(map_batches(rows.select("toxic", "text"), grams, "toxic int, grams binary"),
-                  "toxicity-grams")
+                  "toxicity-grams"), shift
 
 
 def _ratios(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -129,7 +135,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
 
     Without any usable label every text scores 0 (clean).
     """
-    rows = _training_rows(documents, labels)
+    rows, shift = _training_rows(documents, labels)
     buckets, ratios = _ratios(rows)
     slot = np.full(1 << BUCKET_BITS, -1, np.int32)
     slot[buckets] = np.arange(len(buckets))
@@ -149,7 +155,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Model:
                   ratios[columns], np.array([r["toxic"] for r in examples], np.float64),
                   len(buckets))
     weights[buckets] = fitted[:-1] * ratios
-    return Model(weights, float(fitted[-1]))
+    return Model(weights, float(fitted[-1]) + shift)
 
 
 def score(documents: DataFrame, model: Model, keep: list[str], name: str = "score") -> DataFrame:

@@ -37,3 +37,12 @@ def test_without_labels_nothing_is_toxic(spark):
     frame = spark.createDataFrame([(1, "a text of words")], "doc_id long, text string")
     model = toxicity.train(frame, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score(frame, model, ["doc_id"]).first().score < 0.01
+
+
+def test_scores_keep_the_true_share_when_the_sample_is_bounded(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAIN_TOXIC", 100)
+    monkeypatch.setattr(toxicity, "TRAIN_CLEAN", 200)
+    # Texts that tell nothing: each is toxic with the share of toxic labels, one in ten.
+    frame = spark.range(4000).selectExpr("id AS doc_id", "'the same words' AS text", "int(id % 10 = 0) AS toxic")
+    model = toxicity.train(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"))
+    assert 0.07 < model.score("the same words") < 0.13
