@@ -19,6 +19,18 @@ def test_unmarked_page_keeps_the_dense_part():
     assert sum("story" in x for x in lines) == 4 and not any("link" in x for x in lines)
 
 
+def test_parts_beside_the_article_do_not_swallow_it():
+    story = "<article><p>The story.<p>Its end.</article>"
+    for page in (f'<div class="site has-sidebar">{story}</div>', f"<form><div>{story}</div></form>",
+                 f'<div class="banner">{story}</div>', f'<p class="notice">Closed today<div>{story}</div>',
+                 f'<ul><li class="menu">Home<li>News</ul>{story}', f'<span class="ad">Buy <b>now{story}'):
+        assert main_text(page) == "The story.\nIts end.", page
+    replies = '<div id="comments"><article>A reply.</article></div>'
+    assert main_text(story + replies) == "The story.\nIts end."
+    long = "<p>" + "plain words of the story " * 5
+    assert main_text(f"<form><nav>Go home</nav>{long}{long}</form><div>All rights</div>").count("story") == 10
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, 0), (None, "u", "", 0), (2, "u", "<", 0), (2, "u", "<article>😀", 0), (3, "u", "<p " * 5000, 0)]
     got = extract(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
