@@ -3,7 +3,8 @@
 Markup is stripped into lines, one for each block element.  Parts beside the article (menus, headers
 and footers of the page, sidebars, notices, adverts, forms, reader comments) leave lines of length 0,
 and so does link text; scripts and styles leave nothing.  Over the line lengths runs a window of
-``WINDOW`` lines: text starts where the sum surges over a threshold and ends where it dives to zero.
+``WINDOW`` lines: text starts where the sum surges over a threshold taken from the page's own highest
+sum, reaches back over the text lines right before, and ends where the sum dives to zero.
 If a page marks its article, lines outside count 0 and any text is a surge, so short paragraphs
 of an article are never lost.
 
@@ -26,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from fieldops.llm.common import map_batches, read_table
 
 WINDOW = 3
+#: Characters that always are a surge, and the share of the page's highest sum that is one.
 SURGE = 80
+SURGE_SHARE = 0.25
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']+|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
@@ -185,15 +188,19 @@ def main_text(page: str | None) -> str:
     else:
         lengths = [x.own if x.beside <= level else 0 for x in lines]
     sums = [sum(lengths[i:i + WINDOW]) for i in range(len(lengths))]
-    surge = 0 if marked else SURGE
-    kept, inside = [], False
+    surge = 0 if marked else min(SURGE, SURGE_SHARE * max(sums, default=0))
+    kept, inside, last = [], False, 0
     for i, (length, total) in enumerate(zip(lengths, sums)):
         if not inside and length > 0 and total > surge:
-            inside = True
+            inside, start = True, i
+            while start > last and lengths[start - 1]:
+                start -= 1
+            kept += range(start, i)
         elif inside and total == 0:
             inside = False
         if inside:
             kept.append(i)
+            last = i + 1
     return "\n".join(lines[i].text for i in kept if lengths[i] or not marked and lines[i].beside <= level)
 
 

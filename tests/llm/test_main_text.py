@@ -31,6 +31,15 @@ def test_parts_beside_the_article_do_not_swallow_it():
     assert main_text(f"<form><nav>Go home</nav>{long}{long}</form><div>All rights</div>").count("story") == 10
 
 
+def test_unmarked_pages_of_short_lines_are_kept():
+    menu = "<ul>" + "<li><a href='x'>Some other page</a></li>" * 5 + "</ul>"
+    poem = [f"Line {i} of a poem" for i in range(12)]
+    assert main_text(menu + "".join(f"<p>{x}</p>" for x in poem) + menu).split("\n")[:12] == poem
+    assert main_text(menu + "<p>One short paragraph.</p>") == "One short paragraph."
+    opening = ["Hello.", "Come in.", "Sit down.", "Listen.", "plain words of the story " * 9 + "end"]
+    assert main_text(menu + "".join(f"<p>{x}</p>" for x in opening)).split("\n") == opening
+
+
 def test_odd_pages(spark):
     rows = [(1, None, None, 0), (None, "u", "", 0), (2, "u", "<", 0), (2, "u", "<article>😀", 0), (3, "u", "<p " * 5000, 0)]
     got = extract(spark.createDataFrame(rows, "page_id long, url string, html string, text int")).collect()
