@@ -10,7 +10,9 @@ cross product.  Instead:
    term asks for (a semi-join against the term grams).
 3. Each term keys on its *rarest* gram (fewest corpus rows), so a term sharing a common gram
    with many texts still gets the smallest candidate set available.
-4. Candidates are re-checked with the real LIKE pattern, so the result is exact.
+4. Candidates are re-checked with the real LIKE pattern, so the result is exact.  Each term's first
+   candidates in result order are checked before the rest, so a common term is answered by these and does
+   not send all its matches through the joins.
 
 Terms whose literal runs are all shorter than 3 characters use 2- or 1-grams.  Terms with no
 literal character at all (only ``%`` and ``_``) match every text at least as long as their
@@ -23,8 +25,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.patterns import ESCAPE
+from fieldops.session import stage
 
 MAX_GRAM = 3
+#: Candidates checked first per term, as a multiple of the rows asked for.
+HEAD_CANDIDATES = 10
 
 
 def literal_runs(term: str | None) -> list[str]:
@@ -120,22 +125,27 @@ def many_term_matches(terms: DataFrame, corpus: DataFrame, limit: int,
     keyed = (
         term_grams.join(freq, ["n", "gram"])
         .groupBy("term", "n")
-        .agg(F.min_by(F.col("gram"), F.struct("df", "gram")).alias("gram"))
+        .agg(F.min_by(F.col("gram"), F.struct("df", "gram")).alias("gram"), F.min("df").alias("df"))
     )
-    candidates = keyed.join(corpus_grams, ["n", "gram"]).select("term", "doc_key")
+    candidates = stage(keyed.join(corpus_grams, ["n", "gram"]).select("term", "df", "doc_key"))
     patterns = gram_terms.select("term", "pattern")
     texts = corpus.select("doc_key", "text", *order_cols)
-    checked = (
-        candidates.join(patterns, "term")
-        .join(texts, "doc_key")
-        .where(F.like(F.lower("text"), F.col("pattern"), F.lit(ESCAPE)))
-    )
-    w = Window.partitionBy("term").orderBy(*order_cols)
-    by_grams = (
-        checked.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= limit)
-        .select("term", F.col("rank").cast("int").alias("rank"), *order_cols)
-    )
+
+    def checked(found: DataFrame) -> DataFrame:
+        """The first ``limit`` matches among ``found`` per term."""
+        matches = (found.join(patterns, "term").join(texts, "doc_key")
+                   .where(F.like(F.lower("text"), F.col("pattern"), F.lit(ESCAPE))))
+        return (matches.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(*order_cols)))
+                .where(F.col("rank") <= limit).select("term", F.col("rank").cast("int").alias("rank"), *order_cols))
+
+    head = limit * HEAD_CANDIDATES
+    in_order = Window.partitionBy("term").orderBy("doc_key")
+    first = stage(checked(candidates.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= head)
+                          .select("term", "doc_key")))
+    full = first.where(F.col("rank") == limit).select("term")
+    others = candidates.where(F.col("df") > head).join(full, "term", "left_anti")
+    settled = first.join(others.select("term").distinct(), "term", "left_anti")
+    by_grams = settled.unionByName(checked(others.select("term", "doc_key")))
     return by_grams.unionByName(_wildcard_only(terms, corpus, limit, order_cols))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from fieldops.sources.tables import Tables
 OWNED_TABLES = {"project": "projects", "invoice": "invoices", "quote": "quotes", "document": "documents",
                 "app_user": "users", "client_password": "passwords"}
 MANAGER_FAMILY = "account_manager_client"
+HANDOVER_BUCKETS = 16
 
 
 def company_key(name: Column) -> Column:
@@ -86,20 +88,26 @@ def client_records(t: Tables) -> dict[str, DataFrame]:
     return {name: rows.join(clients, "owner_id", "left_semi") for name, rows in owned.items()}
 
 
-def client_handover(t: Tables, out: str) -> DataFrame:
-    """Write every client's records to ``out/<table>/owner_id=<client>`` and return the manifest.
+def client_handover(t: Tables, out: str, buckets: int = HANDOVER_BUCKETS) -> DataFrame:
+    """Write every client's records to ``out/<table>`` and return the manifest.
 
-    Rows are brought together by client before writing; Spark splits a client with very many rows
-    over several tasks and files.  The manifest (client_id, table_name, records, first_at, last_at)
-    is written to ``out/manifest``.
+    A table is laid out in ``buckets`` folders (``bucket=<n>``) with its rows in order of ``owner_id``, so
+    the number of files doesn't grow with the number of clients, and reading one client skips all other
+    rows.  Spark splits a bucket that a very large client fills over several tasks and files.  The manifest
+    (client_id, table_name, records, first_at, last_at) is taken from the written records and stored in
+    ``out/manifest``.
     """
-    manifest = None
+    parts = []
     for name, rows in client_records(t).items():
-        rows.hint("rebalance", "owner_id").write.partitionBy("owner_id").parquet(os.path.join(out, name))
+        path = os.path.join(out, name)
+        rows = rows.withColumn("bucket", F.pmod(F.xxhash64("owner_id"), F.lit(buckets)).cast("int"))
+        (rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", "owner_id")
+         .write.partitionBy("bucket").parquet(path))
         at = F.col("submitted_at" if name == "onboarding_form" else "created_at")
-        part = rows.groupBy(F.col("owner_id").alias("client_id"), F.lit(name).alias("table_name")).agg(
-            F.count("*").alias("records"), F.min(at).alias("first_at"), F.max(at).alias("last_at"))
-        manifest = part if manifest is None else manifest.unionByName(part)
+        parts.append(t.spark.read.schema(rows.schema).parquet(path)
+                     .groupBy(F.col("owner_id").alias("client_id"), F.lit(name).alias("table_name")).agg(
+                         F.count("*").alias("records"), F.min(at).alias("first_at"), F.max(at).alias("last_at")))
+    manifest = reduce(DataFrame.unionByName, parts)
     path = os.path.join(out, "manifest")
     manifest.write.parquet(path)
     return t.spark.read.schema(manifest.schema).parquet(path)

@@ -131,6 +131,36 @@ def reply_times(message: DataFrame, app_user: DataFrame) -> DataFrame:
         F.floor(micros / 1_000_000).alias("wait_seconds"))
 
 
+def quote_outcomes(quote: DataFrame, project: DataFrame, lookup_value: DataFrame) -> DataFrame:
+    """How many live quotes, and how much money, clients approve or reject by month, trade and state of
+    the work order, with all subtotals (null marks a column summed over).
+
+    Quotes are added up per combination first, so the subtotals multiply a short table only.
+    """
+    names = lookup_value.select("id", "source_table", "value")
+    place = project.select(F.col("id").alias("project_id"), "trade_id", "state_id")
+    for label, source in (("trade", "project_trade"), ("state", "state")):
+        found = F.broadcast(names.where(F.col("source_table") == source)
+                            .select(F.col("id").alias(f"{label}_id"), F.col("value").alias(label)))
+        place = place.join(found, f"{label}_id", "left")
+    status = F.broadcast(names.join(lookup_value.where((F.col("source_table") == "status") & (F.col("category") == "quote"))
+                                    .select("id"), "id", "left_semi")
+                         .select(F.col("id").alias("status_id"), F.col("value").alias("status")))
+    live = (quote.where(~F.col("is_deleted")).select("project_id", "status_id", "amount", "created_at")
+            .join(place.select("project_id", "trade", "state"), "project_id", "left").join(status, "status_id", "left"))
+    keys = ["month", "trade", "state"]
+    approved = F.col("status") == "Approved"
+    sums = live.groupBy(F.trunc("created_at", "month").alias("month"),
+                        *(F.coalesce(c, F.lit("")).alias(c) for c in keys[1:])).agg(
+        F.count("*").alias("quotes"), F.sum("amount").alias("amount"), F.count_if(approved).alias("approved"),
+        F.sum(F.when(approved, F.col("amount"))).alias("approved_amount"),
+        F.count_if(F.col("status") == "Rejected").alias("rejected"))
+    totals = sums.cube(*keys).agg(*(F.sum(c).alias(c) for c in sums.columns[3:]))
+    money = {c: F.coalesce(c, F.lit(0)).cast("decimal(38,2)").alias(c) for c in ("amount", "approved_amount")}
+    return totals.select(*keys, *(money.get(c, F.col(c)) for c in sums.columns[3:]),
+                         F.try_divide("approved", F.col("approved") + F.col("rejected")).alias("approval_rate"))
+
+
 def run_invoice_aging(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     t = Tables(prepare(spark), root)
     at = _newest(t.invoice, "created_at") if as_of is None else F.lit(as_of).cast("timestamp")
@@ -150,3 +180,8 @@ def run_route_latency_daily(spark: SparkSession, root: str) -> DataFrame:
 def run_reply_times(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(prepare(spark), root)
     return reply_times(t.message, t.app_user)
+
+
+def run_quote_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(prepare(spark), root)
+    return quote_outcomes(t.quote, t.project, t.lookup_value)

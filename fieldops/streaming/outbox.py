@@ -15,10 +15,10 @@ from pyspark.errors import AnalysisException
 
 from fieldops.plans.feeds import build_notifications, latest_events, notification_rows
 from fieldops.plans.ingest import ingest_login_links, login_link_uuid
-from fieldops.operators.versioned import write_version
+from fieldops.operators.versioned import append_rows, write_version
 from fieldops.session import prepare, scratch_path
 from fieldops.sources.tables import Tables, schema_of
-from fieldops.streaming.common import delta_writer, read_stream, resolve_latest, run_available
+from fieldops.streaming.common import delta_writer, is_folder, read_stream, resolve_latest, run_available
 
 LINK_CHANNEL = "new_magic_link_row"
 DEFAULT_BASE_URL = "http://localhost:3000"
@@ -131,22 +131,38 @@ def stream_notification_outbox(spark: SparkSession, root: str, outbox: str,
     return resolve_latest(spark, outbox, ["notification_id"], schema).where(has_recipient("recipient"))
 
 
+def delivered_links(spark: SparkSession, root: str, sent: str, before: int | None = None) -> DataFrame:
+    """The link table with the marks that the schedule left in the folder ``sent``, optionally only
+    those made before the tick ``before``."""
+    links = Tables(spark, root).magic_link  # with the links added since the last tick
+    if not is_folder(spark, sent):
+        return links
+    marks = spark.read.schema("link_uuid string, batch_id long").parquet(sent)
+    return mark_sent(links, marks if before is None else marks.where(F.col("batch_id") < before))
+
+
 def schedule_pending_deliveries(spark: SparkSession, root: str, receipts_path: str,
-                                outbox: str, checkpoint: str, interval: str = "60 seconds",
+                                outbox: str, checkpoint: str, sent: str, interval: str = "60 seconds",
                                 base_url: str = DEFAULT_BASE_URL):
-    """Re-queue unsent links every ``interval``: a timer stream drives a batch job that
-    writes the pending emails of that tick into ``outbox/batch_id=<n>``.  Returns the
-    running query; stop it to end the schedule."""
+    """Mark links with a receipt as sent and re-queue the others, every ``interval``.
+
+    A timer stream drives a batch job.  Each tick adds the links that have got a receipt since the last one
+    to ``sent/batch_id=<n>``, which :func:`delivered_links` applies to the link table, and writes the mails
+    still pending to ``outbox/batch_id=<n>``.  A tick that is repeated after a failure replaces its own folders only.
+    Returns the running query; stop it to end the schedule.
+    """
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+    write_marks, write_mails = delta_writer(sent), delta_writer(outbox)
 
     def tick(_: DataFrame, batch_id: int) -> None:
+        links = delivered_links(spark, root, sent, before=batch_id)
         try:
-            receipts = spark.read.parquet(receipts_path)
+            receipts = spark.read.parquet(receipts_path).select("link_uuid").distinct()
         except AnalysisException:
-            receipts = None
-        links = Tables(spark, root).magic_link  # with the links added since the last tick
-        pending_deliveries(links, receipts, base_url).write.mode("overwrite").parquet(
-            os.path.join(outbox, f"batch_id={batch_id}"))
+            receipts = spark.range(0).select(F.lit("").alias("link_uuid"))
+        unsent = links.where(~F.col("is_sent")).select(F.col("uuid").alias("link_uuid"))
+        write_marks(unsent.join(receipts, "link_uuid", "left_semi"), batch_id)
+        write_mails(pending_deliveries(delivered_links(spark, root, sent), base_url=base_url), batch_id)
 
     return run_available(ticks, checkpoint, foreach_batch=tick,
                          trigger={"processingTime": interval}, wait=False)
@@ -156,14 +172,14 @@ def login_link_delivery(api_request: DataFrame, app_user: DataFrame, out: str,
                         base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Accepted login calls become links (appended under ``out/magic_link``); the new links
     become sign-in emails keyed by the request that asked for them, written to
-    ``out/outbox``.  The links stay unsent until a receipt arrives, so
+    ``out/outbox``, once however often the job runs.  The links stay unsent until a receipt arrives, so
     :func:`schedule_pending_deliveries` over ``out`` retries them."""
     result = ingest_login_links(api_request, app_user)
     result.write(out, "login_links")
     accepted = result.outcomes.where(F.col("reason").isNull()).select(
         "request_id", login_link_uuid(F.col("request_id")).alias("link_uuid"))
     mails = link_outbox(result.appends["magic_link"], base_url).join(accepted, "link_uuid")
-    mails.write.mode("append").parquet(os.path.join(out, "outbox"))
+    append_rows(mails, out, "outbox")
     return mails.select("request_id", "recipient", "subject", "link")
 
 

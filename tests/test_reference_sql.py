@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldops.plans import (
-    access, accounts, changes, details, directory, feeds, ingest, ownership, quality, reports,
+    access, accounts, changes, details, directory, feeds, ingest, ownership, quality, references, reports,
     rollups, search, sessions,
 )
 from fieldops.streaming import outbox, state
@@ -75,6 +75,8 @@ JOBS = {
     "assignee_workload": reports.run_assignee_workload,
     "merge_duplicate_clients": ownership.run_merge_duplicate_clients,
     "client_handover": ownership.run_client_handover,
+    "quote_outcomes": reports.run_quote_outcomes,
+    "purge_deleted_records": references.run_purge_deleted_records,
     "policy_usage": access.run_policy_usage,
     "reply_times": reports.run_reply_times,
     "ingest_invite_links": accounts.run_ingest_invite_links,

@@ -118,7 +118,7 @@ def test_pending_deliveries_requeue_on_a_timer(spark, scratch_dir):
     gone = receipted.collect()[0].link_uuid
     query = outbox.schedule_pending_deliveries(spark, root, f"{scratch_dir}/receipts",
                                                f"{scratch_dir}/outbox", f"{scratch_dir}/ckpt",
-                                               interval="1 second")
+                                               f"{scratch_dir}/sent", interval="1 second")
     try:
         deadline = time.time() + 120
         while time.time() < deadline and len(query.recentProgress) < 3:
@@ -130,3 +130,8 @@ def test_pending_deliveries_requeue_on_a_timer(spark, scratch_dir):
     per_tick = ticks.groupBy("batch_id").count().select("count").distinct().collect()
     assert [r["count"] for r in per_tick] == [pending.count() - 1]
     assert ticks.where(F.col("link_uuid") == gone).count() == 0
+    marks = spark.read.parquet(f"{scratch_dir}/sent")
+    assert [r.link_uuid for r in marks.collect()] == [gone]  # marked by one tick only
+    before = {r.uuid for r in links.where("is_sent").collect()}
+    after = {r.uuid for r in outbox.delivered_links(spark, root, f"{scratch_dir}/sent").where("is_sent").collect()}
+    assert after == before | {gone}
