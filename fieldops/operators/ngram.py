@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldops.functions.patterns import ESCAPE
-from fieldops.session import stage
+from fieldops.session import written
 
 MAX_GRAM = 3
 #: Candidates checked first per term, as a multiple of the rows asked for.
@@ -127,7 +127,8 @@ def many_term_matches(terms: DataFrame, corpus: DataFrame, limit: int,
         .groupBy("term", "n")
         .agg(F.min_by(F.col("gram"), F.struct("df", "gram")).alias("gram"), F.min("df").alias("df"))
     )
-    candidates = stage(keyed.join(corpus_grams, ["n", "gram"]).select("term", "df", "doc_key"))
+    candidates = written(keyed.join(corpus_grams, ["n", "gram"]).select("term", "df", "doc_key"),
+                         "search-candidates")
     patterns = gram_terms.select("term", "pattern")
     texts = corpus.select("doc_key", "text", *order_cols)
 
@@ -140,8 +141,8 @@ def many_term_matches(terms: DataFrame, corpus: DataFrame, limit: int,
 
     head = limit * HEAD_CANDIDATES
     in_order = Window.partitionBy("term").orderBy("doc_key")
-    first = stage(checked(candidates.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= head)
-                          .select("term", "doc_key")))
+    first = written(checked(candidates.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= head)
+                            .select("term", "doc_key")), "search-matches")
     full = first.where(F.col("rank") == limit).select("term")
     others = candidates.where(F.col("df") > head).join(full, "term", "left_anti")
     settled = first.join(others.select("term").distinct(), "term", "left_anti")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fieldops.operators.versioned import append_rows, write_version
 from fieldops.plans.details import normalized_mentions
 from fieldops.plans.quality import FOREIGN_KEYS
-from fieldops.session import prepare, scratch_path, stage
+from fieldops.session import prepare, scratch_path, written
 from fieldops.sources.tables import Tables
 
 MANAGER_FAMILY = "account_manager_client"
@@ -90,7 +90,7 @@ def apply_key_changes(t: Tables, changes: DataFrame, out: str) -> DataFrame:
     key = ["table_name", "record_id", "column_name"]
     asked = changes.select(*key, "new_value").distinct()
     refused = _refused(asked, t).withColumn("refused", F.lit(True))
-    judged = stage(asked.join(refused, key, "left").withColumn("refused", F.col("refused").isNotNull()))
+    judged = written(asked.join(refused, key, "left").withColumn("refused", F.col("refused").isNotNull()), "key-changes")
     accepted = judged.where(~F.col("refused"))
     kinds = t.lookup_value.select(F.col("id").alias("old"), F.col("source_table").alias("lookup"))
 
@@ -169,16 +169,16 @@ def purge_deleted_records(t: Tables, out: str) -> DataFrame:
     purged, decided = {}, []
     for name in RECORD_TABLES:
         candidates = getattr(t, name).where("is_deleted").select(F.col("id").alias("record_id")).distinct()
-        rows = stage(candidates.join(_blockers(t, name, candidates, purged), "record_id", "left").select(
+        rows = written(candidates.join(_blockers(t, name, candidates, purged), "record_id", "left").select(
             F.lit(name).alias("table_name"), "record_id", F.col("blocked_by").isNull().alias("purged"),
-            F.coalesce("blocked_by", F.array().cast("array<string>")).alias("blocked_by")))
+            F.coalesce("blocked_by", F.array().cast("array<string>")).alias("blocked_by")), "purged-records")
         decided.append(rows)
         purged[name] = rows.where("purged").select(F.col("record_id").alias("id"))
 
     tables = {name: getattr(t, name).join(purged[name], "id", "left_anti").select(*getattr(t, name).columns)
               for name in RECORD_TABLES}
     emails = t.app_user.join(purged["app_user"], "id", "left_semi").select(F.lower("email").alias("email")).distinct()
-    gone = stage(emails.join(tables["app_user"].select(F.lower("email").alias("email")), "email", "left_anti"))
+    gone = written(emails.join(tables["app_user"].select(F.lower("email").alias("email")), "email", "left_anti"), "purged-emails")
     tables["message"] = _without_mentions(tables["message"], gone)
     for name in CREDENTIAL_TABLES:
         tables[name] = _unless_listed(getattr(t, name), F.lower("user_email"), gone)

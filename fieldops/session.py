@@ -51,3 +51,14 @@ def stage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in the scratch folder.
+
+    Costs one pass over ``df``, where :func:`stage` takes two, so it suits results that are expensive
+    to compute; partitioning and order are not kept.
+    """
+    path = scratch_path(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
