@@ -43,10 +43,11 @@ def staged(df: DataFrame, job: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict] | dict | None],
-                schema: str) -> DataFrame:
+                schema: str, finish: Callable[[], None] = lambda: None) -> DataFrame:
     """Apply ``function`` to every Arrow batch; it returns columns as a dict (or none).
 
-    ``schema`` is the DDL of the result; the columns are converted to its Arrow types.
+    ``schema`` is the DDL of the result; the columns are converted to its Arrow types.  ``finish`` is called
+    at the end of each task.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -60,6 +61,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dic
             if columns is not None:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(columns[f.name], type=f.type) for f in target], schema=target)
+        finish()
 
     return df.mapInArrow(run, schema)
 

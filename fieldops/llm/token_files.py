@@ -10,8 +10,8 @@ read without their neighbours.  A folder of token files holds three Parquet tabl
 ``shards``      how many ids come before each shard
 ``dictionary``  the shared dictionary and its hash
 
-The dictionary is trained on the first ``DICTIONARY_SAMPLE`` documents that a reader returns; it
-only affects the size of the files.  Texts that are null or blank consist of the end id alone.  Rows
+The dictionary is trained on the ``DICTIONARY_SAMPLE`` documents with the smallest hashed ids; it only
+affects the size of the files.  Texts that are null or blank consist of the end id alone.  Rows
 without an id come first.  Repeated rows are stored as often as they occur.
 """
 
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldops.llm.common import map_batches, prepare_workers, read_table, staged
+from fieldops.llm.word_ids import WordIds, piece_ids
 from fieldops.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -37,9 +38,8 @@ END_ID = 2
 DICTIONARY_SAMPLE = 500
 DICTIONARY_BYTES = 32_768
 BLOCK_BYTES = 1 << 20
-CACHED_WORDS = 300_000
 #: A word of Latin letters, perhaps with punctuation behind it.
-_PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+([.,;:!?]*)")
+_PLAIN_WORD = re.compile(rb"((?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([.,;:!?]*)")
 _encoders: dict[str, "WordEncoder"] = {}
 
 
@@ -55,56 +55,32 @@ class WordEncoder:
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
-        vocabulary = self._tokenizer.get_vocab()
-        self._closes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._closes[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = 1
-        self._known: dict[bytes, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32)
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words; plain ones many at a time, told apart by their closing tokens."""
-        plain, closing, other = [], [], []
-        for word in words:
-            match = _PLAIN_WORD.fullmatch(word)
-            if match:
-                plain.append(word)
-                closing.append(2 if match[1] else 1)
-            else:
-                other.append(word)
-        for first in range(0, len(plain), 500):
-            part = plain[first:first + 500]
-            ids = self._ids([b" ".join(part).decode()])[0]
-            ends = np.flatnonzero(self._closes[ids]) + 1
-            cuts = ends[np.cumsum(closing[first:first + 500]) - 1].tolist()
-            data, at = ids.tobytes(), 0
-            for word, cut in zip(part, cuts):
-                self._known[word] = data[4 * at:4 * cut]
-                at = cut
-        for word, ids in zip(other, self._ids([w.decode() for w in other])):
-            self._known[word] = ids.tobytes()
+        self._pieces = WordIds(piece_ids(self._tokenizer))
+        self._words = WordIds(self._word)
+
+    def _whole(self, text: bytes) -> bytes:
+        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _word(self, word: bytes) -> bytes:
+        match = _PLAIN_WORD.fullmatch(word)
+        if not match:
+            return self._whole(word)
+        letters, marks = match.groups()
+        return self._pieces[letters.decode().lower()] + (self._pieces[marks.decode()] if marks else b"")
+
+    def forget(self) -> None:
+        self._pieces.forget()
+        self._words.forget()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         for text in texts:
             data = (text or "").encode("utf-8", "replace")
-            if b"<|" in data:
-                yield self._ids([data.decode()])[0].tobytes()
-                continue
-            words = data.lower().split()
-            if len(self._known) > CACHED_WORDS:
-                self._known.clear()
-            try:
-                yield b"".join([self._known[w] for w in words])
-            except KeyError:
-                self._learn([w for w in dict.fromkeys(words) if w not in self._known])
-                yield b"".join([self._known[w] for w in words])
+            yield self._whole(data) if b"<|" in data else b"".join([self._words[w] for w in data.lower().split()])
 
 
 def _encoder(definition: str) -> WordEncoder:
-    """One encoder per Python worker, which keeps its words from task to task."""
+    """One encoder per Python worker."""
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _encoders:
         _encoders[key] = WordEncoder(definition)
@@ -115,8 +91,8 @@ def _end() -> bytes:
     return np.array([END_ID], "<u4").tobytes()
 
 
-def _dictionary(texts: DataFrame, definition) -> bytes:
-    """A dictionary from a bounded number of documents; short tables give their own ids."""
+def _dictionary(documents: DataFrame, definition) -> bytes:
+    """A dictionary from the documents with the smallest hashed ids; short tables give their own ids."""
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = [t for b in batches for t in b.column("text").to_pylist()]
         samples = [ids + _end() for ids in _encoder(definition.value).encode(texts)]
@@ -126,7 +102,10 @@ def _dictionary(texts: DataFrame, definition) -> bytes:
             data = b"".join(samples)[-DICTIONARY_BYTES:] + 2 * _end()
         yield pa.RecordBatch.from_pydict({"dictionary": [data]})
 
-    rows = texts.limit(DICTIONARY_SAMPLE).coalesce(1).mapInArrow(train, "dictionary binary").collect()
+    order = F.xxhash64("doc_id")
+    chosen = [r["doc_id"] for r in documents.select("doc_id").orderBy(order, "doc_id").limit(DICTIONARY_SAMPLE).collect()]
+    rows = (documents.where(F.col("doc_id").isin(chosen)).select("text").limit(DICTIONARY_SAMPLE).coalesce(1)
+            .mapInArrow(train, "dictionary binary").collect())
     return bytes(rows[0]["dictionary"]) if rows else 2 * _end()
 
 
@@ -141,7 +120,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_dir: str | No
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     with open(path, encoding="utf-8") as file:
         definition = spark.sparkContext.broadcast(file.read())
-    dictionary = _dictionary(documents.select("text"), definition)
+    dictionary = _dictionary(documents, definition)
     digest = hashlib.sha256(dictionary).hexdigest()
 
     def compress(batch):
@@ -154,7 +133,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_dir: str | No
         return {"doc_id": batch.column("doc_id"), "n_tokens": sizes, "frame": frames}
 
     frames = staged(map_batches(documents.select("doc_id", "text"), compress,
-                                "doc_id long, n_tokens long, frame binary"), "token-frames")
+                                "doc_id long, n_tokens long, frame binary",
+                                lambda: _encoder(definition.value).forget()), "token-frames")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, number, rows, size = 0, 0, [], 0
@@ -185,7 +165,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_dir: str | No
     (blocks.groupBy("shard").agg(F.sum("tokens").alias("tokens"))
      .select("shard", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"))
      .write.parquet(os.path.join(folder, "shards")))
-    (spark.createDataFrame([(digest, bytearray(dictionary))], "hash string, dictionary binary")
+    (spark.range(1).select(F.lit(digest).alias("hash"), F.lit(bytearray(dictionary)).alias("dictionary"))
      .write.parquet(os.path.join(folder, "dictionary")))
 
 

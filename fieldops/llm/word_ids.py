@@ -13,11 +13,12 @@ from collections.abc import Callable
 
 import regex
 
-CACHED_WORDS = 600_000
+#: Words per generation; two of them take up to 150 MB.
+CACHED_WORDS = 400_000
 #: Pieces into which the tokenizer splits texts before merging bytes.
 _PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: A piece always starts at a blank before a visible character.
+#: A piece always starts at a blank before a visible character (U+180E counted as white space once).
 _BLANK = re.compile(r" (?=[^\s\u180e])")
 #: Characters up to here are letters, digits or marks in every version of Unicode.
 _LAST_SETTLED = "\u024f"
@@ -41,6 +42,11 @@ class WordIds(dict):
         super().__init__()
         self._learn, self._limit, self._older = learn, limit, {}
 
+    def forget(self) -> None:
+        """Free the memory, as workers live on after their task."""
+        self.clear()
+        self._older = {}
+
     def __missing__(self, word: str | bytes) -> bytes:
         ids = self._older.get(word)
         if ids is None:
@@ -52,6 +58,20 @@ class WordIds(dict):
         return ids
 
 
+def piece_ids(tokenizer) -> Callable[[str], bytes]:
+    """A function that merges the bytes of one piece of text and returns its ids."""
+    merge, letters = tokenizer.model.tokenize, str.maketrans(byte_letters())
+
+    def ids(piece: str) -> bytes:
+        return array("I", [t.id for t in merge(piece.encode().decode("latin-1").translate(letters))]).tobytes()
+
+    return ids
+
+
+class _NotAlone(Exception):
+    """A stretch between blanks that can't be encoded without its neighbours."""
+
+
 class ByteEncoder:
     """Encodes texts like a byte-level tokenizer without a normaliser does."""
 
@@ -61,28 +81,39 @@ class ByteEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._markers = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._merge = self._tokenizer.model.tokenize
-        self._letters = str.maketrans(byte_letters())
-        self._pieces = WordIds(self._piece)
-        self._words = WordIds(lambda word: self._text(" " + word))
+        self._pieces = WordIds(piece_ids(self._tokenizer))
+        self._words = WordIds(self._word)
 
     def _whole(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _piece(self, piece: str) -> bytes:
-        letters = piece.encode().decode("latin-1").translate(self._letters)
-        return array("I", [token.id for token in self._merge(letters)]).tobytes()
-
     def _text(self, text: str) -> bytes:
         if text and max(text) > _LAST_SETTLED:
             return self._whole(text)
         return b"".join([self._pieces[p] for p in _PIECES.findall(text)])
 
+    def _word(self, word: str) -> bytes:
+        """The ids of ``word`` with the blank before it."""
+        if not word or word[0].isspace() or word[0] == "\u180e":
+            raise _NotAlone
+        letters, last = word[:-1], word[-1]
+        if last in ".,;:!?" and letters.isalpha() and max(letters) <= _LAST_SETTLED:
+            return self._pieces[" " + letters] + self._pieces[last]
+        return self._text(" " + word)
+
+    def forget(self) -> None:
+        self._pieces.forget()
+        self._words.forget()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as 32-bit integers; a missing text has none."""
         if not text:
             return b""
         if any(marker in text for marker in self._markers):
             return self._whole(text)
-        first, *others = _BLANK.split(text)
-        return self._text(first) + b"".join([self._words[w] for w in others])
+        first, *others = text.split(" ")
+        try:
+            return self._text(first) + b"".join([self._words[w] for w in others])
+        except _NotAlone:
+            first, *others = _BLANK.split(text)
+            return self._text(first) + b"".join([self._words[w] for w in others])
