@@ -168,7 +168,7 @@ def best_documents(documents: DataFrame, items: DataFrame, top: int = TOP) -> Da
     """The ``top`` documents (doc_id, text) with the highest scores above 0 for each item (item_id, text)."""
     terms = staged(item_terms(items), "item-terms")
     blocks = math.ceil(terms.count() / BLOCK_TERMS)
-    found = documents.sparkSession.createDataFrame([], "item_id long, doc_id long, score long")
+    found = documents.sparkSession.range(0).selectExpr("id AS item_id", "id AS doc_id", "id AS score")
     for block in range(blocks):
         postings = terms.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         if postings:

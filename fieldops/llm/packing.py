@@ -186,6 +186,7 @@ def pack_documents(documents: DataFrame, limits: Limits = Limits(), prompt: str
             for doc_id, body, *before in zip(*(c.to_pylist() for c in batch.columns)):
                 silent = encoder.encode(before[0]) if before else b""
                 yield Example(doc_id, silent + encoder.encode(body) + end, len(silent) // 4)
+        encoder.forget()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, rows = TaskContext.get().partitionId() << 32, []
