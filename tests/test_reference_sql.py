@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldops.plans import (
-    access, accounts, changes, details, directory, feeds, ingest, ownership, quality, references, reports,
-    rollups, search, sessions,
+    access, accounts, changes, details, directory, feeds, history, ingest, ownership, quality, references,
+    reports, rollups, search, sessions,
 )
-from fieldops.streaming import outbox, state
+from fieldops.streaming import mentions, outbox, state
 
 from helpers import data, assert_same, reference_sql
 
@@ -76,6 +76,8 @@ JOBS = {
     "merge_duplicate_clients": ownership.run_merge_duplicate_clients,
     "client_handover": ownership.run_client_handover,
     "quote_outcomes": reports.run_quote_outcomes,
+    "similar_past_jobs": history.run_similar_past_jobs,
+    "mention_alerts": mentions.run_mention_alerts,
     "purge_deleted_records": references.run_purge_deleted_records,
     "policy_usage": access.run_policy_usage,
     "reply_times": reports.run_reply_times,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fieldops.plans import access, sessions
 from fieldops.sources.tables import read_table, table_path
-from fieldops.streaming import outbox, state
+from fieldops.streaming import mentions, outbox, state
 
 from helpers import data, rows_of
 
@@ -135,3 +135,22 @@ def test_pending_deliveries_requeue_on_a_timer(spark, scratch_dir):
     before = {r.uuid for r in links.where("is_sent").collect()}
     after = {r.uuid for r in outbox.delivered_links(spark, root, f"{scratch_dir}/sent").where("is_sent").collect()}
     assert after == before | {gone}
+
+
+def test_mention_alerts_restart_neither_loses_nor_repeats(spark, scratch_dir):
+    src, source = data("odd"), f"{scratch_dir}/in"
+    rest = _split_copy(spark, src, source, "message", F.col("id") < "8")
+    read_table(spark, src, "app_user").write.parquet(table_path(source, "app_user"))
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    first = mentions.stream_mention_alerts(spark, source, out, ckpt).count()
+    rest()
+    alerts = mentions.stream_mention_alerts(spark, source, out, ckpt)
+    stored = spark.read.parquet(f"{out}/notifications").drop("batch_id")
+    batch = mentions.mention_notifications(read_table(spark, src, "message"), read_table(spark, src, "app_user"))
+    assert 0 < first < alerts.count()
+    assert rows_of(stored.collect()) == rows_of(batch.collect())
+    events, mails = (spark.read.parquet(f"{out}/{name}") for name in ("events", "mails"))
+    parsed = events.select(F.from_json("payload", stored.schema).alias("r")).select("r.*")
+    assert rows_of(parsed.collect()) == rows_of(stored.collect())
+    assert (rows_of(mails.select("notification_id", "recipient").collect())
+            == rows_of(stored.select("id", "triggered_by_user").collect()))
