@@ -61,9 +61,14 @@ class WordIds(dict):
 def piece_ids(tokenizer) -> Callable[[str], bytes]:
     """A function that merges the bytes of one piece of text and returns its ids."""
     merge, letters = tokenizer.model.tokenize, str.maketrans(byte_letters())
+    blank = byte_letters()[32]
 
     def ids(piece: str) -> bytes:
-        return array("I", [t.id for t in merge(piece.encode().decode("latin-1").translate(letters))]).tobytes()
+        if piece[0] == " " and piece[1:].isalpha() and piece.isascii():  # the most frequent kind
+            written = blank + piece[1:]
+        else:
+            written = piece.encode().decode("latin-1").translate(letters)
+        return array("I", [t.id for t in merge(written)]).tobytes()
 
     return ids
 
@@ -81,7 +86,8 @@ class ByteEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._markers = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._pieces = WordIds(piece_ids(self._tokenizer))
+        self._piece = piece_ids(self._tokenizer)
+        self._pieces = WordIds(self._piece)
         self._words = WordIds(self._word)
 
     def _whole(self, text: str) -> bytes:
@@ -94,6 +100,8 @@ class ByteEncoder:
 
     def _word(self, word: str) -> bytes:
         """The ids of ``word`` with the blank before it."""
+        if word.isalpha() and max(word) <= _LAST_SETTLED:  # one piece, remembered as a word
+            return self._piece(" " + word)
         if not word or word[0].isspace() or word[0] == "\u180e":
             raise _NotAlone
         letters, last = word[:-1], word[-1]
