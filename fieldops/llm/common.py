@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldops.session import scratch_path
@@ -81,9 +81,32 @@ def mix64(values: np.ndarray) -> np.ndarray:
 BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``rows`` rows; else Spark shuffles the join.
+def broadcast_if_small(df: DataFrame, items: str | None = None) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``BROADCAST_ROWS`` rows; else Spark shuffles the join.
 
-    Counting runs ``df``, so it should be cheap to read again.
+    If rows hold an array ``items``, its elements are counted instead.  Counting runs ``df``, so it should
+    be cheap to read again.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    if items is None:
+        counted = df.limit(BROADCAST_ROWS + 1).count()
+    else:
+        counted = df.agg(F.sum(F.size(items))).first()[0] or 0
+    return F.broadcast(df) if counted <= BROADCAST_ROWS else df
+
+
+#: Into how many tasks a group of rows is dealt at most.
+PARTS = 64
+
+
+def with_group_totals(rows: DataFrame, keys: list[str], spread: str, totals: list[Column], where: str) -> DataFrame:
+    """``rows`` with ``totals`` over all rows of equal ``keys``, if these totals satisfy ``where``.
+
+    No task gets a whole group, as it would from a window: totals are aggregated before the shuffle, and
+    the rows meet them in up to ``PARTS`` parts of a group.  ``spread`` is a column of hashes that differ
+    within a group.
+    """
+    dealt = rows.withColumn("part", F.pmod(spread, F.lit(PARTS)).cast("int"))
+    groups = (dealt.groupBy(*keys).agg(*totals, F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts"))
+              .where(where))
+    seen = F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.getbit("parts", i) == 1)
+    return dealt.join(groups.withColumn("part", F.explode(seen)).drop("parts"), [*keys, "part"]).drop("part")

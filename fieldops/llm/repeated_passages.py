@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldops.llm.common import broadcast_if_small, map_batches, mix64, read_table, staged
+from fieldops.llm.common import broadcast_if_small, map_batches, mix64, read_table, staged, with_group_totals
 from fieldops.llm.hashing import prefix_sums, range_hashes
 from fieldops.llm.suffix_array import suffix_array
 
@@ -99,7 +99,7 @@ def _pieces(documents: DataFrame, open_runs: DataFrame, length: int) -> DataFram
     per_row = staged(open_runs.groupBy("row").agg(
         F.collect_list("anchor").alias("anchors"), F.collect_list(F.col("anchor") - F.col("last")).alias("near"),
         F.collect_list(F.col("anchor") - F.col("first")).alias("far")), "passage-open-runs")
-    texts = documents.select(_row_key(), "text").join(broadcast_if_small(per_row, 200_000), "row")
+    texts = documents.select(_row_key(), "text").join(broadcast_if_small(per_row, "anchors"), "row")
 
     def run(batch):
         found = []
@@ -158,8 +158,8 @@ def _edges(pieces: DataFrame, length: int) -> DataFrame:
     """(row, first, last): strings of unsettled pieces that repeat, as the outermost two of each."""
     wholes = pieces.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(F.struct(
         "row", "at", "before", "behind")).alias("one"))
-    cores = wholes.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    kinds = staged(wholes.join(cores, "core").select("core", "copies", "kinds", "one.*"), "passage-edges")
+    kinds = staged(with_group_totals(wholes, ["core"], "whole", [F.count("*").alias("kinds")], "kinds > 1")
+                   .select("core", "copies", "kinds", "one.*"), "passage-edges")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[tuple] = []
@@ -202,18 +202,21 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """(row, spans): for documents with repeated strings, named by a hash of id and text, the byte
     spans (start, end) to remove; spans may overlap."""
     found = _runs(documents, length)
-    wholes = found.groupBy("gram", "whole").agg(F.count("*").alias("copies"),
-                                                F.min(F.struct("row", "anchor")).alias("one"))
-    grams = (wholes.groupBy("gram").agg(F.sum("copies").alias("n"), F.count("*").alias("kinds"))
-             .where("n > 1").select("gram", "kinds"))
-    repeated = staged(found.join(wholes.join(grams, "gram"), ["gram", "whole"]), "passage-repeated-runs")
-    # Of equal runs one goes on, since other runs with its anchor may share strings with it.
-    going_on = (F.col("kinds") > 1) & (F.col("one") == F.struct("row", "anchor"))
-    pieces = _pieces(documents, repeated.where(going_on), length)
-    settled = pieces.join(pieces.groupBy("core", "whole").count().where("count > 1"), ["core", "whole"])
-    inner = settled.select("row", (F.col("at") - F.length("before")).alias("first"),
-                           (F.col("at") - PIECE + 1 + F.length("behind")).alias("last")).where("first <= last")
-    spans = (repeated.where("copies > 1").select("row", "first", "last").unionByName(inner)
+    repeated = staged(
+        with_group_totals(found, ["gram"], "row", [F.count("*").alias("n"), F.min("whole").alias("low"),
+                                                   F.max("whole").alias("high")], "n > 1")
+        .select(*found.columns, (F.col("low") < F.col("high")).alias("differ")), "passage-repeated-runs")
+    copied = with_group_totals(repeated, ["gram", "whole"], "row", [F.count("*").alias("copies")], "copies > 1")
+    # Of equal runs one goes on if other runs with its anchor may share strings with it.
+    going_on = (repeated.where("differ").groupBy("gram", "whole")
+                .agg(F.min(F.struct("row", "anchor", "first", "last")).alias("one")).select("one.*"))
+    pieces = _pieces(documents, going_on, length)
+    settled = with_group_totals(pieces.select("row", "at", "core", "whole", F.length("before").alias("before"),
+                                              F.length("behind").alias("behind")),
+                                ["core", "whole"], "row", [F.count("*").alias("copies")], "copies > 1")
+    inner = settled.select("row", (F.col("at") - F.col("before")).alias("first"),
+                           (F.col("at") - PIECE + 1 + F.col("behind")).alias("last")).where("first <= last")
+    spans = (copied.select("row", "first", "last").unionByName(inner)
              .unionByName(_edges(pieces, length)))
     return spans.groupBy("row").agg(F.collect_list(F.struct(
         F.col("first").alias("start"), (F.col("last") + length).alias("end"))).alias("spans"))
@@ -222,7 +225,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and ``kept`` (the remaining bytes)."""
     spans = staged(repeated_spans(documents, length), "passage-spans")
-    rows = documents.select("doc_id", _row_key(), "text").join(broadcast_if_small(spans, 200_000), "row", "left")
+    rows = documents.select("doc_id", _row_key(), "text").join(broadcast_if_small(spans, "spans"), "row", "left")
 
     def run(batch):
         found = []
