@@ -1,8 +1,8 @@
 """Licence notices in texts: exact phrases, and an exact set-similarity join with notice templates.
 
 A text block matches a template when it holds at least ``CONTAINMENT`` percent of the template's
-distinct words.  Blocks are windows of twice the longest template, every window overlapping half of
-the next, so that every passage as long as a template lies whole in a block.  The join avoids most
+distinct words.  Blocks are windows of twice the template's length, every window overlapping half of
+the next, so that every passage as long as the template lies whole in a block.  The join avoids most
 comparisons and loses none: a template's words are ordered by how many documents hold them, rarest
 first.  A matching block must hold one of the first few (prefix filter), must have enough distinct
 words (length filter), and the words after the first common one must suffice (positional filter).
@@ -26,18 +26,35 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Openings of the notices that the licences ask to be put into files.
+#: The passage by which each licence grants its rights, or the notice that it asks to be put into files.
+#: The lesser and Affero variants of the gpl notice differ from it by a word or two and count as gpl.
 TEMPLATES = {
-    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-           "associated documentation files, to deal in the Software without restriction",
-    "apache": "you may not use this file except in compliance with the License. You may obtain a copy of the "
-              "License at http://www.apache.org/licenses/LICENSE-2.0",
-    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-           "General Public License as published by the Free Software Foundation",
+    "apache": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+              "compliance with the License. You may obtain a copy of the License at "
+              "http://www.apache.org/licenses/LICENSE-2.0",
     "bsd": "Redistribution and use in source and binary forms, with or without modification, are permitted "
            "provided that the following conditions are met",
+    "bsl": "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the "
+           "software and accompanying documentation covered by this license (the \"Software\") to use, reproduce, "
+           "display, distribute, execute, and transmit the Software, and to prepare derivative works of the Software",
     "cc-by": "This work is licensed under a Creative Commons Attribution 4.0 International License",
+    "cc0": "To the extent possible under law, the author has waived all copyright and related or neighboring rights "
+           "to this work",
+    "epl": "This program and the accompanying materials are made available under the terms of the Eclipse Public "
+           "License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0",
+    "gpl": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+           "General Public License as published by the Free Software Foundation",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+           "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+           "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
+           "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
+           "copies of the Software",
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "unlicense": "This is free and unencumbered software released into the public domain. Anyone is free to copy, "
+                 "modify, publish, use, compile, sell, or distribute this software",
+    "zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+            "and to alter it and redistribute it freely, subject to the following restrictions",
 }
 #: A-Z to a-z; digits, small letters and bytes beyond ASCII stay; all else separates words.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32
@@ -51,7 +68,7 @@ def words(text: str | None) -> list[bytes]:
 _PHRASES = [(tuple(words(phrase)), label) for phrase, label in PHRASES.items()]
 _TEMPLATES = {label: frozenset(words(text)) for label, text in TEMPLATES.items()}
 _VOCABULARY = frozenset().union(*_TEMPLATES.values())
-_STEP = max(len(words(text)) for text in TEMPLATES.values())
+_STEPS = {label: len(words(text)) for label, text in TEMPLATES.items()}
 
 
 def document_frequencies(documents: DataFrame) -> dict[bytes, int]:
@@ -78,27 +95,26 @@ class TemplateIndex:
             self._ordered[label], self._needed[label] = ordered, needed
             for place, word in enumerate(ordered[:len(ordered) - needed + 1]):
                 self._by_word.setdefault(word, []).append((label, place))
-        self._prefixes = frozenset(self._by_word)
 
     def matches(self, found: list[bytes]) -> dict[str, float]:
         """Labels of the templates that some block contains, with the highest containment."""
+        first: dict[tuple[str, int], int] = {}
+        if self._by_word.keys().isdisjoint(found):
+            return {}
+        for at, word in enumerate(found):
+            for label, place in self._by_word.get(word, ()):
+                block = at // _STEPS[label]
+                for key in ((label, block - 1), (label, block)):
+                    first[key] = min(place, first.get(key, place))
         best: dict[str, float] = {}
-        if self._prefixes.isdisjoint(found):
-            return best
-        blocks = {b for i, w in enumerate(found) if w in self._prefixes for b in (i // _STEP - 1, i // _STEP)}
-        for block in blocks:
-            held = set(found[max(0, block * _STEP):(block + 2) * _STEP])
-            first: dict[str, int] = {}
-            for word in held & self._prefixes:
-                for label, place in self._by_word[word]:
-                    first[label] = min(place, first.get(label, place))
-            for label, place in first.items():
-                ordered, needed = self._ordered[label], self._needed[label]
-                if len(held) < needed or len(ordered) - place < needed:
-                    continue
-                share = sum(w in held for w in ordered[place:])
-                if share >= needed:
-                    best[label] = max(best.get(label, 0.0), share / len(ordered))
+        for (label, block), place in first.items():
+            ordered, needed, step = self._ordered[label], self._needed[label], _STEPS[label]
+            held = set(found[max(0, block * step):(block + 2) * step])
+            if len(held) < needed or len(ordered) - place < needed:
+                continue
+            share = sum(w in held for w in ordered[place:])
+            if share >= needed:
+                best[label] = max(best.get(label, 0.0), share / len(ordered))
         return best
 
 

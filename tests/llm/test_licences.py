@@ -20,8 +20,8 @@ def test_join_finds_what_all_comparisons_find():
         notice = [w for w in licences.words(rng.choice(list(licences.TEMPLATES.values()))) if rng.random() < 0.85]
         text = [b"x%d" % rng.randrange(50) for _ in range(rng.randrange(200))]
         text[rng.randrange(len(text) + 1):0] = notice
-        step = licences._STEP
-        want = {label for b in range(-1, len(text) // step + 1) for label, t in licences._TEMPLATES.items()
+        want = {label for label, t in licences._TEMPLATES.items() for step in [licences._STEPS[label]]
+                for b in range(-1, len(text) // step + 1)
                 if 100 * len(t & set(text[max(0, b * step):(b + 2) * step])) >= licences.CONTAINMENT * len(t)}
         assert set(index.matches(text)) == want
         hits += bool(want)
@@ -41,3 +41,25 @@ def test_phrases_and_odd_rows(spark):
             len(found), len(starts), min(starts, default=None), max(starts, default=None))
     assert [r.labels for r in got] == ["", "", "cc-by,mit", "apache", "", "bsd", "mit", "mit", "cc-by"]
     assert licences.scan(frame.limit(0)).count() == 0
+
+
+def test_reworded_notices_without_any_phrase(spark):
+    # Notices made up for the test: real ones with words changed, inside other text.
+    filler = " lorem ipsum" * 60
+    notices = {
+        "mit": licences.TEMPLATES["mit"].replace("any person", "everybody").replace("merge, ", ""),
+        "zlib": licences.TEMPLATES["zlib"].upper().replace("ANYONE", "all"),
+        "isc": licences.TEMPLATES["isc"].replace(",", "\n").replace("fee", "charge"),
+        "": " ".join(licences.TEMPLATES["mit"].split()[:14]),
+    }
+    frame = spark.createDataFrame([(i, filler + " " + t + filler) for i, t in enumerate(notices.values())],
+                                  "doc_id long, text string")
+    got = sorted(licences.scan(frame).collect())
+    assert [r.labels for r in got] == list(notices) and {r.base_labels for r in got} == {""}
+    assert all(0.8 <= r.score < 1 for r in got[:3]) and got[3].score == 0
+
+
+def test_each_notice_matches_its_own_licence_only():
+    index = licences.TemplateIndex({})
+    for label, text in licences.TEMPLATES.items():
+        assert index.matches(licences.words(text)) == {label: 1.0}
