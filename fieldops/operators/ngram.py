@@ -117,10 +117,9 @@ def many_term_matches(terms: DataFrame, corpus: DataFrame, limit: int,
     sizes = sorted(r.n for r in gram_terms.select("n").distinct().collect()) or [MAX_GRAM]
     lowered = corpus.select("doc_key", F.lower("text").alias("ltext"))
     all_grams = F.flatten(F.array(*[_tagged_grams(F.col("ltext"), n) for n in sizes]))
-    corpus_grams = (
-        lowered.select("doc_key", F.inline(all_grams))
-        .join(wanted, ["n", "gram"], "left_semi")
-    )
+    # Written once: counting the grams and looking them up would each cut all texts into grams.
+    corpus_grams = written(lowered.select("doc_key", F.inline(all_grams)).join(wanted, ["n", "gram"], "left_semi"),
+                           "search-grams")
     freq = corpus_grams.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("df"))
     keyed = (
         term_grams.join(freq, ["n", "gram"])
