@@ -99,7 +99,9 @@ def _pieces(documents: DataFrame, open_runs: DataFrame, length: int) -> DataFram
     per_row = staged(open_runs.groupBy("row").agg(
         F.collect_list("anchor").alias("anchors"), F.collect_list(F.col("anchor") - F.col("last")).alias("near"),
         F.collect_list(F.col("anchor") - F.col("first")).alias("far")), "passage-open-runs")
-    texts = documents.select(_row_key(), "text").join(broadcast_if_small(per_row, "anchors"), "row")
+    # Ids fit a broadcast for longer than the arrays do; then only texts with open runs are shuffled.
+    texts = (documents.select(_row_key(), "text").join(broadcast_if_small(per_row.select("row")), "row", "left_semi")
+             .join(broadcast_if_small(per_row, "anchors"), "row"))
 
     def run(batch):
         found = []
