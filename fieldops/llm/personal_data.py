@@ -3,12 +3,12 @@
 Fixed patterns with checks (octets, Luhn digits, digit counts) give the base spans, which always
 stand.  Generators with high recall propose more spans that may overlap those: number groups of
 almost any format, and addresses written with "[at]" or "(at)".  Boosted trees rate each proposal by
-its format and context; they are trained on a bounded number of documents (``TRAIN_DOCUMENTS``).
+its format and context; they learn from every document that holds a number or an address.
 Personal are the proposals that a base span covers, and the base spans rewritten in their own context
 to forms that the fixed patterns miss: numbers without country code, addresses spelt out.  Other
 proposals count as not personal, except those whose form or context tells otherwise: nobody knows
-about them, so they are left out.  The threshold is calibrated on a part of the documents that the
-trees have not seen.  A proposal that passes and touches no base span is added.  Where there is too
+about them, so they are left out.  Each half of the documents trains trees of its own, and the threshold
+is calibrated on all documents, each rated by the trees that have not seen it.  A proposal that passes and touches no base span is added.  Where there is too
 little to learn from, form and context alone decide.
 
 The trees are written out as SQL expressions, so documents are scanned in one pass of Spark's own
@@ -44,7 +44,6 @@ _NAMED = r"(?i)(?:tel|phone|call|fax|mobile|card|mail|contact)[^0-9]*$"
 #: Forms that hardly anything but a phone number or an address has.
 _PHONE_FORM = r"^\([0-9]{2,5}\)[\x20.-]?[0-9]|^[0-9]{3}([\x20.-])[0-9]{3}[\x20.-][0-9]{4}$"
 _ADDRESS_FORM = r"[\[(]at[\])].*[A-Za-z]{2}$"
-TRAIN_DOCUMENTS = 20_000
 TREES = 12
 DEPTH = 3
 PRECISION = 0.995
@@ -172,41 +171,41 @@ def _tree(node, features: list[Column]) -> Column:
             .otherwise(_tree(node.rightChild(), features)))
 
 
-def train(documents: DataFrame):
-    """A function (text, span) -> Column that says whether to add a proposal.
-
-    Examples come from at most ``TRAIN_DOCUMENTS`` documents that hold a number or an address,
-    chosen by hash.
-    """
+def examples(documents: DataFrame) -> DataFrame:
+    """What the trees learn from, of all distinct texts: ``half`` of the documents, label and features."""
     chosen = (documents.where(F.col("text").rlike(r"[0-9]{3}|@|[\[(]at[\])]"))
               .select(F.xxhash64("text").alias("pick"), "text").distinct())
-    part = F.pmod("pick", F.lit(1 << 20))
-    limit = part < F.lit(int((1 << 20) * min(1.0, TRAIN_DOCUMENTS / max(1, chosen.count()))))
-    found = _with_spans(chosen.where(limit))
+    found = _with_spans(chosen)
     text, span = F.col("text"), F.col("span")
     proposed = (found.select("pick", "text", "base", F.explode("proposed").alias("span"))
                 .withColumn("label", _inside(span, "base").cast("double"))
                 .where((F.col("label") == 1) | ~_telling(text, span)))
     spans = (proposed.select("pick", "text", "span", "label")
              .unionByName(_rewritten(found).withColumn("label", F.lit(1.0))))
-    names = [f"f{i}" for i in range(len(_features(F.col("text"), F.col("span"))))]
-    rows = staged(spans.select(
-        "pick", "label",
-        *[f.alias(n) for f, n in zip(_features(F.col("text"), F.col("span")), names)]), "personal-examples")
-    seen, unseen = F.pmod("pick", F.lit(4)) > 0, F.pmod("pick", F.lit(4)) == 0
-    if rows.where(seen).select("label").distinct().count() < 2:
+    return spans.select(F.pmod("pick", F.lit(2)).alias("half"), "label",
+                        *[f.alias(f"f{i}") for i, f in enumerate(_features(text, span))])
+
+
+def train(documents: DataFrame):
+    """A function (text, span) -> Column that says whether to add a proposal."""
+    rows = staged(examples(documents), "personal-examples")
+    names = [c for c in rows.columns if c not in ("half", "label")]
+    if rows.select("half", "label").distinct().count() < 4:
         return _telling
-    examples = VectorAssembler(inputCols=names, outputCol="features").transform(rows.where(seen))
-    model = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, maxBins=32).fit(examples)
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+    models = [GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, maxBins=32).fit(vectors.where(F.col("half") == half))
+              for half in (0, 1)]
 
-    def rating(features: list[Column]) -> Column:
+    def rating(model, features: list[Column]) -> Column:
         return reduce(lambda a, b: a + b, [
             F.lit(float(weight)) * _tree(tree._java_obj.rootNode(), features)
             for tree, weight in zip(model.trees, model.treeWeights)])
 
-    rated = (rows.where(unseen).groupBy(F.round(rating([F.col(n) for n in names]), 3).alias("rating"))
-             .agg(F.sum("label").alias("hits"), F.count("*").alias("all"))
-             .orderBy(F.desc("rating")).limit(10_000).collect())
+    features = [F.col(n) for n in names]
+    unseen = F.when(F.col("half") == 0, rating(models[1], features)).otherwise(rating(models[0], features))
+    # Rounded ratings are some thousand at most, however many examples there are.
+    rated = (rows.groupBy(F.round(unseen, 3).alias("rating"))
+             .agg(F.sum("label").alias("hits"), F.count("*").alias("all")).orderBy(F.desc("rating")).collect())
     hits = total = 0
     threshold = None
     for r in rated:
@@ -215,7 +214,14 @@ def train(documents: DataFrame):
             threshold = r["rating"]
     if threshold is None:
         return _telling
-    return lambda text, span: rating(_features(text, span)) >= threshold - 0.0005
+
+    def accept(text: Column, span: Column) -> Column:
+        # As the element of a list, the features are computed once and not at every node of the trees.
+        ratings = F.transform(F.array(F.array(*_features(text, span))), lambda found: sum(
+            rating(model, [found[i] for i in range(len(names))]) for model in models) / len(models))
+        return ratings[0] >= threshold - 0.0005
+
+    return accept
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:

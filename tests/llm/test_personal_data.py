@@ -2,7 +2,7 @@
 
 import re
 
-from fieldops.llm.personal_data import KINDS, personal_spans
+from fieldops.llm.personal_data import KINDS, examples, personal_spans
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
@@ -51,3 +51,10 @@ def test_national_numbers_and_spelt_addresses_are_added(spark):
 
 def test_empty_table(spark):
     assert personal_spans(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_every_document_is_an_example(spark):
+    ids = spark.range(30_000).withColumnRenamed("id", "doc_id")
+    found = examples(ids.selectExpr("doc_id", "concat('order ', 1000000000000 + doc_id, ' is done') AS text"))
+    assert found.count() == 30_000
+    assert found.select("half").distinct().count() == 2
