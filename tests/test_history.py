@@ -1,5 +1,9 @@
 """Finished jobs that resemble open ones, on small made-up tables."""
 
+import random
+
+import pyarrow as pa
+
 from fieldops.plans import history
 from tables import table, ts
 
@@ -26,3 +30,17 @@ def test_ties_case_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(history, "OPEN_JOBS", 1)
     monkeypatch.setattr(history, "FINISHED_JOBS", 2)
     assert sorted(history.similar_past_jobs(project, lookups, k=3).select(*columns).collect()) == want[:3]
+
+
+def test_most_similar_equals_comparing_sets(monkeypatch):
+    monkeypatch.setattr(history, "MATRIX_WORDS", 4)
+    monkeypatch.setattr(history, "ROWS", 7)
+    rng = random.Random(3)
+    asked, known = ([[str(w) for w in {int(rng.expovariate(0.1)) for _ in range(rng.randint(1, 12))}] for _ in range(n)]
+                    for n in (40, 700))
+    found = history.most_similar(*(pa.chunked_array([pa.array(words)]) for words in (asked, known)), 5)
+    want = []
+    for i, own in enumerate(map(set, asked)):
+        alike = sorted((-len(own & set(words)) / len(own | set(words)), at) for at, words in enumerate(known) if own & set(words))
+        want += [(i, at, -share) for share, at in alike[:5]]
+    assert list(zip(*(column.tolist() for column in found))) == want
