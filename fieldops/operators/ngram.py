@@ -5,14 +5,11 @@ cross product.  Instead:
 
 1. Each term is split into its *literal runs* (the characters between unescaped wildcards).
    Any text matching the term contains every run, hence every n-gram of every run.
-2. The corpus is exploded into the distinct n-grams of each lower-cased text, for the gram
-   sizes the terms use (at most three, read from the term table), keeping only grams some
-   term asks for (a semi-join against the term grams).
-3. Each term keys on its *rarest* gram (fewest corpus rows), so a term sharing a common gram
-   with many texts still gets the smallest candidate set available.
-4. Candidates are re-checked with the real LIKE pattern, so the result is exact.  Each term's first
-   candidates in result order are checked before the rest, so a common term is answered by these and does
-   not send all its matches through the joins.
+2. Each term keys on one gram, the one that fewest other terms have.
+3. The corpus is read once.  The distinct n-grams of each lower-cased text, for the gram sizes the
+   terms use, look up the terms keyed on them in a broadcast table, and the term's real pattern is
+   tested while the text is at hand, so the result is exact and no text or gram is shuffled.
+4. Every task passes on the first matches of each term only.
 
 Terms whose literal runs are all shorter than 3 characters use 2- or 1-grams.  Terms with no
 literal character at all (only ``%`` and ``_``) match every text at least as long as their
@@ -21,6 +18,8 @@ literal character at all (only ``%`` and ``_``) match every text at least as lon
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,8 +27,8 @@ from fieldops.functions.patterns import ESCAPE
 from fieldops.session import written
 
 MAX_GRAM = 3
-#: Candidates checked first per term, as a multiple of the rows asked for.
-HEAD_CANDIDATES = 10
+#: Terms in one broadcast table; more of them are looked up in several passes over the texts.
+BROADCAST_TERMS = 200_000
 
 
 def literal_runs(term: str | None) -> list[str]:
@@ -102,58 +101,34 @@ def many_term_matches(terms: DataFrame, corpus: DataFrame, limit: int,
     """Top ``limit`` corpus rows per term, ordered by ``order_cols``.
 
     ``terms`` has ``term``, ``pattern`` (LIKE pattern, non-null) and ``runs`` (literal runs).
-    ``corpus`` has ``doc_key`` (a struct of ``order_cols``), ``text`` and the order columns.
+    ``corpus`` has ``text`` and the order columns.
     Returns ``term``, ``rank`` and the order columns.
     """
     longest = F.aggregate(F.col("runs"), F.lit(0), lambda acc, r: F.greatest(acc, F.char_length(r)))
-    terms = terms.withColumn("n", F.least(longest, F.lit(MAX_GRAM)))
-    gram_terms = terms.where(F.col("n") > 0)
-    term_grams = gram_terms.select(
-        "term", "n",
-        F.explode(F.flatten(F.array(*[_run_grams(F.col("runs"), F.col("n"), n)
-                                      for n in range(1, MAX_GRAM + 1)]))).alias("gram"),
-    ).distinct()
-    wanted = term_grams.select("n", "gram").distinct()
-    sizes = sorted(r.n for r in gram_terms.select("n").distinct().collect()) or [MAX_GRAM]
-    lowered = corpus.select("doc_key", F.lower("text").alias("ltext"))
-    all_grams = F.flatten(F.array(*[_tagged_grams(F.col("ltext"), n) for n in sizes]))
-    # Written once: counting the grams and looking them up would each cut all texts into grams.
-    corpus_grams = written(lowered.select("doc_key", F.inline(all_grams)).join(wanted, ["n", "gram"], "left_semi"),
-                           "search-grams")
-    freq = corpus_grams.groupBy("n", "gram").agg(F.count(F.lit(1)).alias("df"))
-    keyed = (
-        term_grams.join(freq, ["n", "gram"])
-        .groupBy("term", "n")
-        .agg(F.min_by(F.col("gram"), F.struct("df", "gram")).alias("gram"), F.min("df").alias("df"))
-    )
-    candidates = written(keyed.join(corpus_grams, ["n", "gram"]).select("term", "df", "doc_key"),
-                         "search-candidates")
-    patterns = gram_terms.select("term", "pattern")
-    texts = corpus.select("doc_key", "text", *order_cols)
-
-    def checked(found: DataFrame) -> DataFrame:
-        """The first ``limit`` matches among ``found`` per term."""
-        matches = (found.join(patterns, "term").join(texts, "doc_key")
-                   .where(F.like(F.lower("text"), F.col("pattern"), F.lit(ESCAPE))))
-        return (matches.withColumn("rank", F.row_number().over(Window.partitionBy("term").orderBy(*order_cols)))
-                .where(F.col("rank") <= limit).select("term", F.col("rank").cast("int").alias("rank"), *order_cols))
-
-    head = limit * HEAD_CANDIDATES
-    in_order = Window.partitionBy("term").orderBy("doc_key")
-    first = written(checked(candidates.withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= head)
-                            .select("term", "doc_key")), "search-matches")
-    full = first.where(F.col("rank") == limit).select("term")
-    others = candidates.where(F.col("df") > head).join(full, "term", "left_anti")
-    settled = first.join(others.select("term").distinct(), "term", "left_anti")
-    by_grams = settled.unionByName(checked(others.select("term", "doc_key")))
+    terms = written(terms.withColumn("n", F.least(longest, F.lit(MAX_GRAM))), "search-terms")
+    grams = F.array_distinct(F.flatten(F.array(*[_run_grams(F.col("runs"), F.col("n"), n)
+                                                 for n in range(1, MAX_GRAM + 1)])))
+    term_grams = terms.where(F.col("n") > 0).select("term", "pattern", F.explode(grams).alias("gram"))
+    sharing = term_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("sharing"))
+    plain = F.when(~F.col("term").rlike(r"[%_\\]"), F.lower("term"))
+    keyed = (term_grams.join(sharing, "gram").groupBy("term", "pattern")
+             .agg(F.min_by("gram", F.struct("sharing", "gram")).alias("gram")).withColumn("plain", plain))
+    counts = {r["n"]: r["count"] for r in terms.where(F.col("n") > 0).groupBy("n").count().collect()}
+    texts = corpus.select(*order_cols, F.lower("text").alias("ltext"))
+    text_grams = texts.select("*", F.explode(F.flatten(F.array(*[
+        grams_of(F.col("ltext"), n) for n in sorted(counts) or [MAX_GRAM]]))).alias("gram"))
+    contained = F.when(F.col("plain").isNotNull(), F.contains("ltext", "plain")).otherwise(
+        F.like("ltext", F.col("pattern"), F.lit(ESCAPE)))
+    parts = max(1, -(-sum(counts.values()) // BROADCAST_TERMS))
+    found = reduce(DataFrame.unionByName, (
+        text_grams.join(F.broadcast(keyed.where(F.pmod(F.xxhash64("term"), F.lit(parts)) == part)), "gram")
+        .where(contained).select("term", *order_cols) for part in range(parts)))
+    in_order = Window.partitionBy("term").orderBy(*order_cols)
+    by_grams = (found.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= limit)
+                .select("term", F.col("rank").cast("int").alias("rank"), *order_cols))
     return by_grams.unionByName(_wildcard_only(terms, corpus, limit, order_cols))
 
 
-def _tagged_grams(text: Column, n: int) -> Column:
-    """The distinct n-grams of ``text`` as structs (n, gram)."""
-    return F.transform(grams_of(text, n), lambda g: F.struct(F.lit(n).alias("n"), g.alias("gram")))
-
-
 def _run_grams(runs: Column, chosen: Column, n: int) -> Column:
     """The n-grams of every run when the term's gram size ``chosen`` is ``n``, else []."""
     grams = F.flatten(F.transform(runs, lambda r: grams_of(r, n)))

@@ -195,9 +195,7 @@ def bulk_search(terms: DataFrame, corpus: DataFrame, limit: int = DEFAULT_LIMIT)
         .withColumn("runs", literal_runs_col(F.col("term")))
     )
     live = corpus.where(~F.col("is_deleted")).select(
-        "source_table", "record_id", F.col("search_text").alias("text"),
-        F.struct("source_table", "record_id").alias("doc_key"),
-    )
+        "source_table", "record_id", F.col("search_text").alias("text"))
     return many_term_matches(prepared, live, limit, ["source_table", "record_id"])
 
 

@@ -445,3 +445,26 @@ def test_literal_run_fold_equals_plain_python(spark):
     got = {r.term: r.runs for r in df.select("term", literal_runs_col(F.col("term"))
                                              .alias("runs")).collect()}
     assert got == {t: literal_runs(t) for t in terms}
+
+
+def test_bulk_search_writes_terms_but_no_texts(spark, monkeypatch):
+    from fieldops.operators import ngram
+
+    rows = []
+
+    def written(df, job):
+        rows.append(df.count())
+        return df
+
+    monkeypatch.setattr(ngram, "written", written)
+    monkeypatch.setattr(ngram, "BROADCAST_TERMS", 2, raising=False)
+    words = ["Leak", "lea%", "k_r", "pipe", "é\\%", "zzz", "___"]
+    terms = spark.createDataFrame([(w,) for w in words], "term string")
+    texts = ["leaking roof", "a pipe, a LEAK", "kar 5é%", None, "pipe", "é5"]
+    corpus = spark.createDataFrame([("message", f"{i:03}", texts[i % 6], i % 7 == 0) for i in range(90)],
+                                   "source_table string, record_id string, search_text string, is_deleted boolean")
+    got = sorted((r.term, r["rank"], r.record_id) for r in search.bulk_search(terms, corpus, 4).collect())
+    want = [(w, i + 1, r.record_id) for w in words
+            for i, r in enumerate(search.global_search(corpus, w, 4, live_only=True).collect())]
+    assert got == sorted(want) and len({w for w, *_ in got}) == 6
+    assert sum(rows) <= len(words)
