@@ -447,6 +447,20 @@ def test_literal_run_fold_equals_plain_python(spark):
     assert got == {t: literal_runs(t) for t in terms}
 
 
+def test_mention_candidates_are_distinct_without_comparing_pairs(spark):
+    log = table(spark, "api_request", [{"path": "/get-mention-users", "subject_email": e} for e in ("C@x", "c@x", "m@x")])
+    users = table(spark, "app_user", [
+        {"email": "c@x", "client_id": "1"}, {"email": "C@x", "client_id": "2"}, {"email": "a@x", "is_active": True},
+        {"email": "a@x", "is_active": True}, {"email": "m@x", "is_active": True}])
+    rules = table(spark, "access_rule", [{"ptype": "g", "v0": v0, "v1": v1, "v2": v2} for v0, v1, v2 in (
+        ("c@x", "client_admin", "*"), ("a@x", "employee_admin", "*"), ("A@x", "employee_admin", ""),
+        ("m@x", "employee_account_manager", "*"), ("m@x", "account_manager_client", "1"),
+        ("m@x", "account_manager_client", "2"))])
+    found = access.mention_candidates(log, users, rules)
+    assert sorted((r.viewer, r.email) for r in found.collect()) == [(v, e) for v in ("c@x", "m@x") for e in ("a@x", "m@x")]
+    assert found._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+
+
 def test_bulk_search_writes_terms_but_no_texts(spark, monkeypatch):
     from fieldops.operators import ngram
 
