@@ -54,6 +54,8 @@ PERSONAL_COLUMNS: dict[str, dict[str, str]] = {
 EMAIL = r"[\p{L}\p{N}_%+][\p{L}\p{M}\p{N}._%+'-]*@[\p{L}\p{N}][\p{L}\p{M}\p{N}-]*(?:\.[\p{L}\p{M}\p{N}-]+)*"
 MENTION = r"(?<![\p{L}\p{M}\p{N}._%+'-])@\p{L}[\p{L}\p{M}]*(?:['’-][\p{L}\p{M}]+)*"
 PHONE = r"(?<![\p{N}-])(?:\+\p{N}{1,3}[ .-]?)?(?:\(\p{N}{3}\) ?|\p{N}{3}[ .-])\p{N}{3}[ .-]\p{N}{4}(?![\p{N}-])"
+#: What every phone number ends with; most texts have neither this nor an @.
+PHONE_END = r"\p{N}{3}[ .-]\p{N}{4}"
 NAME_PART = r"[\p{L}\p{M}\p{N}]+(?:['’-][\p{L}\p{M}\p{N}]+)*"
 #: A domain and a country code that nobody can have.
 EMAIL_DOMAIN = "@people.invalid"
@@ -67,11 +69,16 @@ def _rewritten(text: Column, pattern: str, new: Callable[[Column], Column]) -> C
                                    lambda before, match: F.concat(before, F.coalesce(match, F.lit("")))), "")
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spoken(digits: Column) -> Column:
     """Eight hexadecimal digits as a name of four syllables."""
     sounds = ("bdfghjklmnprstvz", "aeiouaeiouaeioua")
-    return F.initcap(F.concat(*[F.translate(F.substring(digits, i + 1, 1), "0123456789abcdef", sounds[i % 2])
-                                for i in range(8)]))
+    return _once(digits, lambda known: F.initcap(F.concat(*[
+        F.translate(F.substring(known, i + 1, 1), "0123456789abcdef", sounds[i % 2]) for i in range(8)])))
 
 
 class StandIns:
@@ -100,9 +107,8 @@ class StandIns:
         return F.when(F.trim(value) == "", value).otherwise(F.concat(F.lit(PHONE_PREFIX), F.lpad(number, 11, "0")))
 
     def address(self, value: Column) -> Column:
-        digits = self._digits("address", value)
-        street = F.concat(F.conv(F.substring(digits, 1, 4), 16, 10), F.lit(" "), _spoken(F.substring(digits, 5, 8)),
-                          F.lit(" Street"))
+        street = _once(self._digits("address", value), lambda digits: F.concat(
+            F.conv(F.substring(digits, 1, 4), 16, 10), F.lit(" "), _spoken(F.substring(digits, 5, 8)), F.lit(" Street")))
         return F.when(F.trim(value) == "", value).otherwise(street)
 
     def secret(self, value: Column) -> Column:
@@ -116,9 +122,10 @@ class StandIns:
 
     def text(self, value: Column) -> Column:
         """Free text: emails, names after @ and phone numbers in it."""
-        return _rewritten(value, f"{EMAIL}|{MENTION}|{PHONE}", lambda found: (
+        new = _rewritten(value, f"{EMAIL}|{MENTION}|{PHONE}", lambda found: (
             F.when(found.startswith("@"), F.concat(F.lit("@"), self.name(F.substring(found, 2, 1 << 30))))
             .when(found.contains("@"), self.email(found)).otherwise(self.phone(found))))
+        return F.when(value.contains("@") | value.rlike(PHONE_END), new).otherwise(value)
 
 
 def disguised(df: DataFrame, table: str, stand_ins: StandIns) -> DataFrame:
@@ -150,8 +157,9 @@ def disguised(df: DataFrame, table: str, stand_ins: StandIns) -> DataFrame:
 def emails_anywhere(t: Tables) -> DataFrame:
     """All distinct emails, in lower case, in any text of any table."""
     def found(df: DataFrame) -> DataFrame:
-        readable = F.struct(*(f.name for f in df.schema.fields if not isinstance(f.dataType, T.BinaryType)))
-        return df.select(F.explode(F.regexp_extract_all(F.lower(readable.cast("string")), F.lit(EMAIL), F.lit(0))).alias("email"))
+        readable = F.struct(*(f.name for f in df.schema.fields if "string" in f.dataType.simpleString()))
+        texts = df.select(F.lower(readable.cast("string")).alias("text")).where(F.contains("text", F.lit("@")))
+        return texts.select(F.explode(F.regexp_extract_all("text", F.lit(EMAIL), F.lit(0))).alias("email"))
 
     return reduce(DataFrame.unionByName, (found(getattr(t, name)) for name in CRM_TABLES)).distinct()
 

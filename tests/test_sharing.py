@@ -62,3 +62,10 @@ def test_left_emails_are_reported(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(sharing, "disguised", lambda df, table, stand_ins: df)
     with pytest.raises(RuntimeError, match="original emails"):
         sharing.shareable_copy(Tables(spark, data("sf0.001")), scratch_dir)
+
+
+def test_a_stand_in_is_hashed_once(spark):
+    people = table(spark, "app_user", [{"id": "1", "first_name": "Ann"}])  # made up for the test
+    name = people.select(sharing.StandIns("key").name(F.col("first_name")).alias("name"))
+    plan = name._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sha2(") == 2
